@@ -25,7 +25,7 @@ from jobsift.operators import roles as R
 from jobsift.operators import scoring as S
 from jobsift.operators import skills as K
 from jobsift.operators import tracker as TR
-from jobsift.plans.daily import DailyRun
+from jobsift.plans.daily import DailyRun, _now
 from jobsift.session import new_run_folder
 from jobsift.sources import feeds
 from jobsift.sources.store import TableStore
@@ -62,7 +62,7 @@ def changed_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_feed_pages(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     run = DailyRun(spark, _store(spark, folder, "ingest"), as_of)
-    started = datetime.utcnow()
+    started = _now()
     new, items, n = run.ingest()
     run.log("ingestion", "success", items, n, started)
     return new
@@ -187,7 +187,7 @@ def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_backlog(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     run = DailyRun(spark, _store(spark, folder, "classify"), as_of)
-    started = datetime.utcnow()
+    started = _now()
     rows, n_in, n_out = run.classify()
     run.log("classification", "success", n_in, n_out, started)
     return rows
@@ -207,7 +207,7 @@ def digest_candidates_as_coded(spark: SparkSession, folder: str, as_of: datetime
 
 def build_daily_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     run = DailyRun(spark, _store(spark, folder, "digest"), as_of)
-    started = datetime.utcnow()
+    started = _now()
     rows, n_in, n_out = run.digest()
     run.log("digest", "success", n_in, n_out, started)
     return rows
@@ -358,7 +358,7 @@ def resolve_job_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def send_followup_reminders(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     run = DailyRun(spark, _store(spark, folder, "followup"), as_of)
-    started = datetime.utcnow()
+    started = _now()
     due, n = run.followups()
     run.log("followup", "success", n, n, started)
     return due
