@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import balanced_sum, whole_word_pattern
 
+
+def _word_only(term: str) -> bool:
+    """True for a term made only of letters, digits and underscores."""
+    return term.replace("_", "a").isalnum()
+
 #: Upper bound on lexicon rows compiled into expressions; larger rule sets are refused.
 MAX_LEXICON_ROWS = 20_000
 
@@ -84,18 +89,29 @@ def weight_found(text: Column, rows: list[tuple[str, int]]) -> Column:
 
 
 def found_terms(text: Column, terms: list[str], whole_word_max_len: int = 0) -> Column:
-    """Array of the terms found in ``text``, in the given order.
+    """Array of the distinct terms found in ``text``.
 
     Terms up to ``whole_word_max_len`` characters must stand as whole words; longer ones
-    match as substrings.
+    match as substrings. Whole-word terms made only of word characters are looked up among
+    the text's words (one split of the text, one set intersection) rather than with one
+    regular-expression pass per term.
     """
     if not terms:
         return F.array().cast("array<string>")
+    short_words = [t for t in terms if len(t) <= whole_word_max_len and _word_only(t)]
     hits = []
     for t in terms:
+        if t in short_words:
+            continue
         if len(t) <= whole_word_max_len:
             cond = text.rlike(whole_word_pattern(t))
         else:
             cond = text.contains(t)
         hits.append(F.when(cond, F.lit(t)))
-    return F.array_compact(F.array(*hits))
+    parts = []
+    if hits:
+        parts.append(F.array_compact(F.array(*hits)))
+    if short_words:
+        words = F.split(text, r"[^\p{L}\p{N}_]+", -1)
+        parts.append(F.array_intersect(words, F.array(*[F.lit(t) for t in short_words])))
+    return parts[0] if len(parts) == 1 else F.array_distinct(F.concat(*parts))

@@ -16,6 +16,13 @@ from jobsift.functions.text import clamp, nz
 DEFAULT_THRESHOLD = 70
 
 
+def with_lowered(df: DataFrame) -> DataFrame:
+    """Add ``_title_lc`` and ``_desc_lc``: lower-cased title and description ('' for NULL)."""
+    if "_title_lc" in df.columns:
+        return df
+    return df.withColumns({"_title_lc": F.lower(nz("title")), "_desc_lc": F.lower(nz("description_clean"))})
+
+
 def exclusion_terms(lex: Lexicon, extra: list[str] | None = None) -> list[str]:
     terms = set(lex.get("title_exclusion")) | {t.lower() for t in (extra or [])}
     return sorted(terms)
@@ -30,10 +37,11 @@ def role_columns(df: DataFrame, lex: Lexicon, threshold: int = DEFAULT_THRESHOLD
                  extra_exclusions: list[str] | None = None) -> DataFrame:
     """Add ``exclusion``, ``title_points``, ``role_score`` and ``is_genuine_de_role``.
 
-    Needs ``title`` and ``description_clean`` columns.
+    Needs ``title`` and ``description_clean`` columns. The lower-cased texts are computed
+    once as columns, so each term test reads them instead of lower-casing again.
     """
-    t = F.lower(nz("title"))
-    d = F.lower(nz("description_clean"))
+    df = with_lowered(df)
+    t, d = F.col("_title_lc"), F.col("_desc_lc")
     out = df.withColumns({
         "exclusion": exclusion_expr(t, exclusion_terms(lex, extra_exclusions)),
         "title_points": weight_found(t, lex.rows("role_title")),
@@ -67,8 +75,8 @@ def explain_role_scores(postings: DataFrame, lex: Lexicon) -> DataFrame:
     lists its ``title`` and ``description`` hits and a ``title_net`` row with the sum of its
     title points.
     """
-    t = F.lower(nz("title"))
-    d = F.lower(nz("description_clean"))
+    postings = with_lowered(postings)
+    t, d = F.col("_title_lc"), F.col("_desc_lc")
 
     def hit(field: str, text: Column, term: str, w: int) -> Column:
         return F.when(

@@ -62,8 +62,8 @@ def posting_features(postings: DataFrame, rules: Rules, as_of: datetime) -> Data
     """Profile-independent columns of every posting (needs parsed posting fields)."""
     lex = rules.lex
     text = F.col("_text")
-    t = F.lower(nz("title"))
-    df = postings.withColumn("_text", text_col())
+    t = F.col("_title_lc")
+    df = roles.with_lowered(postings.withColumn("_text", text_col()))
     df = roles.role_columns(df, lex, rules.threshold)
     df = skills.with_found_terms(df, rules.scan_terms, text)
     level = F.lit("mid")
