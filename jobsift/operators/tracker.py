@@ -212,17 +212,23 @@ def apply_folded(base: DataFrame, folded: DataFrame) -> DataFrame:
     )
 
 
-def refresh_tracker(updates: DataFrame, profiles: DataFrame, classified: DataFrame,
-                    applications: DataFrame) -> DataFrame:
-    """The whole tracker after folding all chat commands, one row per (profile, job), with
-    ``_touched`` marking jobs that some status event changed."""
-    events = extract_tracker_events(updates, profiles)
+def tracker_from_events(events: DataFrame, classified: DataFrame, applications: DataFrame) -> DataFrame:
+    """The tracker after folding accepted events (one row per update_id), with ``_touched``
+    marking jobs that some status event changed."""
+    events = events.dropDuplicates(["update_id"])
     new_flags = flag_applications(events, classified, applications)
     base = base_tracker(applications, new_flags)
     folded = fold_status_events(tracked_updates(events, classified, applications))
     return apply_folded(base, folded)
 
 
+def refresh_tracker(updates: DataFrame, profiles: DataFrame, classified: DataFrame,
+                    applications: DataFrame) -> DataFrame:
+    """The whole tracker after folding all chat commands, one row per (profile, job), with
+    ``_touched`` marking jobs that some status event changed."""
+    return tracker_from_events(extract_tracker_events(updates, profiles), classified, applications)
+
+
 def apply_status_events(updates: DataFrame, profiles: DataFrame, classified: DataFrame,
                         applications: DataFrame) -> DataFrame:
     """Tracker rows of jobs touched by a status event, after folding."""
