@@ -49,7 +49,7 @@ def template_letters(apps: DataFrame, as_of: datetime, template: str = DEFAULT_T
     todo = apps.where(_blank(F.col("cover_letter")))
     day = f"{as_of.day} {as_of:%B %Y}"
     skills = F.array_join(F.slice(F.coalesce("matched_skills", F.array().cast("array<string>")), 1, LETTER_SKILLS), ", ")
-    project = F.element_at(F.coalesce("projects", F.array()), 1)["name"]
+    project = F.try_element_at(F.coalesce("projects", F.array()), F.lit(1))["name"]
     parts = {
         "date": F.lit(day),
         "title": F.when(_blank(F.col("title")), F.lit("the role")).otherwise(F.col("title")),

@@ -410,7 +410,7 @@ def generate_cover_letters(spark: SparkSession, folder: str, as_of: datetime = D
     """Template letters for applications without one, saved onto the tracker as patches."""
     store = _store(spark, folder, "letters")
     apps = E.applications_with_postings(store.read_snapshot("applications"), store.read("classified_jobs"),
-                                        store.read("profiles"))
+                                        store.read("profiles"), profile_join="left")
     letters = L.template_letters(apps, as_of)
     patches = store.append("application_patches", L.letters_as_patches(letters, as_of), f"{as_of:%Y%m%dT%H%M%S}-letters")
     tracker = store.read_snapshot("applications")
