@@ -17,6 +17,9 @@ CHAT_DIGEST_SIZE = 15
 MAX_CHUNK_CHARS = 3800
 OUTBOX_JOBS = 20
 OUTBOX_SKILLS = 4
+#: The team-chat variant of the outbox: fewer jobs, more skills per job.
+SLACK_OUTBOX_JOBS = 10
+SLACK_OUTBOX_SKILLS = 5
 RULE = "─" * 28
 
 

@@ -221,6 +221,15 @@ def digest_outbox(spark: SparkSession, folder: str, day=None) -> DataFrame:
     return D.digest_outbox(t.digest_entries, t.classified_jobs, day)
 
 
+def slack_digest_outbox(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """The team-chat digest: the top 10 jobs with 5 skills each, in the same chunked form."""
+    t = _t(spark, folder)
+    if day is None:
+        day = t.digest_entries.agg(F.max("digest_date")).first()[0]
+    return D.digest_outbox(t.digest_entries, t.classified_jobs, day, max_jobs=D.SLACK_OUTBOX_JOBS,
+                           max_skills=D.SLACK_OUTBOX_SKILLS)
+
+
 def best_unique_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return A.best_unique_jobs(_t(spark, folder).classified_jobs)
 
@@ -311,6 +320,13 @@ def run_quality_suite(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     return report
 
 
+def quality_alerts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Failed checks of the quality suite as '[layer] name: detail' lines, in report order."""
+    run = DailyRun(spark, _store(spark, folder, "quality"), as_of)
+    _, alerts = run.quality()
+    return alerts
+
+
 def check_source_contracts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return Q.check_source_contracts(t.bronze_postings, t.classified_jobs)
