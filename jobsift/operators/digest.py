@@ -116,10 +116,15 @@ def digest_outbox(digests: DataFrame, classified: DataFrame, day, max_jobs: int
         F.lit("\nID: `"), F.col("silver_id").cast("string"), F.lit("` · [View & Apply]("),
         F.coalesce(F.col("url"), F.lit("")), F.lit(")"),
     )
-    per = j.groupBy("profile_id", "digest_date").agg(
-        F.count("*").alias("n"),
-        F.slice(F.array_sort(F.collect_list(F.struct("rank_position", "digest_id", block.alias("b")))), 1, max_jobs).alias("blocks"),
-    )
+    # Only the first max_jobs blocks of a digest are rendered: cut them per profile and day with
+    # a group limit before collecting, and count all jobs separately.
+    order = Window.partitionBy("profile_id", "digest_date").orderBy(
+        F.col("rank_position").asc_nulls_last(), "digest_id")
+    top = j.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= max_jobs)
+    counts = j.groupBy("profile_id", "digest_date").agg(F.count("*").alias("n"))
+    per = top.groupBy("profile_id", "digest_date").agg(
+        F.array_sort(F.collect_list(F.struct("_r", block.alias("b")))).alias("blocks")).join(
+        counts, ["profile_id", "digest_date"])
     header = F.concat(F.lit("📬 *Job Digest — "), F.col("digest_date").cast("string"), F.lit("*\nFound *"),
                       F.col("n").cast("string"), F.lit("* matching roles\n"), F.lit(RULE), F.lit("\n"))
     footer = f"\n\n{RULE}\nReply with a job number to flag it"
