@@ -23,15 +23,6 @@ def _word_only(term: str) -> bool:
 #: Upper bound on lexicon rows compiled into expressions; larger rule sets are refused.
 MAX_LEXICON_ROWS = 20_000
 
-LIST_NAMES = [
-    "title_exclusion", "role_title", "role_description",
-    "seniority_junior", "seniority_mid", "seniority_senior", "seniority_manager",
-    "geo_remote", "geo_hybrid", "geo_onsite", "geo_other_city",
-    "stage_startup", "stage_enterprise", "quality_good", "quality_bad",
-    "stack_modern", "stack_legacy", "scope_management", "scope_hands_on",
-    "general_skill", "skill_alias", "ats_keyword",
-]
-
 
 @dataclass
 class Lexicon:

@@ -68,11 +68,6 @@ def parse_posted_date(col) -> Column:
     )
 
 
-def salary_number(col) -> Column:
-    """A salary as written: a JSON number or numeric text as a double; other text NULL."""
-    return F.expr(f"try_cast({_sql(col)} as double)")
-
-
 def salary_int(col, zero_is_null: bool) -> Column:
     """A salary truncated toward zero; text that is not a number gives NULL."""
     v = F.expr(f"try_cast(try_cast({_sql(col)} as double) as int)")

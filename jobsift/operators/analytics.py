@@ -12,7 +12,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STATUSES_APPLIED_OR_LATER = "status <> 'new'"
 GHOSTED_AFTER_DAYS = 14
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import DEFAULT_AS_OF
-from jobsift.operators import postings as P
 from jobsift.plans.daily import CLASSIFIED_COLUMNS, DailyRun, positive_id
 from jobsift.sources import feeds
 from jobsift.sources.store import TableStore
@@ -35,15 +34,22 @@ def process_pages(store: TableStore, pages: DataFrame, batch_id: int, as_of: dat
     """
     tag = f"{BATCH_PREFIX}{batch_id:012d}"
     now = _processing_time()
-    if not store.has_batch("bronze_postings", tag):
+    if store.has_batch("bronze_postings", tag):
+        added = store.read_batch("bronze_postings", tag)
+    else:
         fresh = feeds.new_bronze_rows(pages, store.read("bronze_postings"), now)
         fresh = fresh.withColumn("id", positive_id(F.lit("bronze"), "source", "source_job_id"))
-        store.append("bronze_postings", fresh, tag)
+        added = store.append("bronze_postings", fresh, tag)
     store.append("feed_quarantine", feeds.unparseable_pages(pages), tag)
     if not store.has_batch("classified_jobs", tag):
         run = DailyRun(store.spark, store, as_of)
-        stored = store.read("classified_jobs").select(F.col("bronze_id").alias("id")).where(F.col("id").isNotNull())
-        backlog = store.read("bronze_postings").join(stored, "id", "left_anti")
+        if any(n.startswith(BATCH_PREFIX) for n in store._committed("classified_jobs")):
+            # Later batches score only the rows they added: nothing else can be unclassified.
+            backlog = added
+        else:
+            # The first batch also takes the backlog that was waiting before the stream began.
+            stored = store.read("classified_jobs").select(F.col("bronze_id").alias("id")).where(F.col("id").isNotNull())
+            backlog = store.read("bronze_postings").join(stored, "id", "left_anti")
         rows = run.scored_backlog(backlog).withColumns({
             "id": positive_id(F.lit("silver"), "bronze_id", "profile_id"),
             "classified_at": F.lit(now).cast("timestamp_ntz"),
@@ -76,7 +82,3 @@ def streamed_bronze_rows(store: TableStore) -> DataFrame:
     if not names:
         return store.spark.createDataFrame([], schema_of("bronze_postings"))
     return store._read_dirs("bronze_postings", names)
-
-
-def postings_of(store: TableStore) -> DataFrame:
-    return P.normalize_postings(store.read("bronze_postings"))
