@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import text as T
+from jobsift.functions.partitioning import spread
 
 #: Union of the nested and the flat item shapes. Scalars are read as text so that numbers,
 #: numeric text and junk can be told apart later; a JSON null reads as NULL (absent).
@@ -70,9 +71,9 @@ def parse_items(df: DataFrame, json_col: str = "raw_json") -> DataFrame:
 
 def parsed_postings(bronze: DataFrame) -> DataFrame:
     """Bronze rows with parsed fields (internal form shared by the scorers)."""
-    cols = bronze.select(
+    cols = spread(bronze.select(
         F.col("id").alias("bronze_id"), "source", "source_job_id", "raw_json", "ingested_at"
-    )
+    ))
     p = parse_items(cols)
     return p.withColumns({
         "salary_min": T.salary_int("salary_min_text", zero_is_null=True),
