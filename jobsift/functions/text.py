@@ -96,7 +96,13 @@ def dedup_norm(col) -> Column:
 
 
 def dedup_hash(title_key: Column, company_key: Column) -> Column:
-    return F.sha2(F.concat(title_key, F.lit("|"), company_key), 256)
+    """SHA-256 of ``title_key|company_key``.
+
+    Declared non-nullable (the hash of a non-null text is never NULL), so joins on it infer
+    no NULL filter that the optimizer could push down into the scan, ahead of the work
+    that spreads rows over the cluster.
+    """
+    return F.coalesce(F.sha2(F.concat(title_key, F.lit("|"), company_key), 256), F.lit(""))
 
 
 def whole_word_pattern(term: str, case_insensitive: bool = False) -> str:

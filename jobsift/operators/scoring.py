@@ -50,7 +50,7 @@ class Rules:
     def build(cls, lexicon: DataFrame, profile_skills: DataFrame, threshold: int = roles.DEFAULT_THRESHOLD) -> "Rules":
         lex = Lexicon.from_table(lexicon)
         index = skills.build_skill_index(profile_skills, lex)
-        scan, general = skills.vocabulary(index, lex)
+        scan, general = skills.vocabulary(profile_skills, lex)
         return cls(lex, index, skills.index_maps(index), scan, general, threshold)
 
 

@@ -92,13 +92,21 @@ def index_maps(index: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary(index: DataFrame, lex: Lexicon) -> tuple[list[str], list[str]]:
-    """(all terms to scan for, general terms): every profile's index terms plus general ones."""
-    terms = [r.term for r in index.select("term").distinct().limit(MAX_VOCABULARY + 1).collect()]
+def vocabulary(profile_skills: DataFrame, lex: Lexicon) -> tuple[list[str], list[str]]:
+    """(terms to scan for, general terms).
+
+    The scan list is a superset of every profile's index: each listed skill's own term, every
+    alias term and the general terms. Found terms are later kept per profile only if that
+    profile's index or the general list holds them, so scanning for a few extra terms changes
+    no score, and the list needs one distinct over the skills instead of the ordered fold.
+    """
+    own = profile_skills.select(F.lower(F.trim("skill")).alias("term")).where(F.col("term").isNotNull()).distinct()
+    terms = [r.term for r in own.limit(MAX_VOCABULARY + 1).collect()]
     if len(terms) > MAX_VOCABULARY:
         raise ValueError(f"more than {MAX_VOCABULARY} distinct skill terms")
     general = lex.get("general_skill")
-    return sorted(set(terms) | set(general)), sorted(set(general))
+    aliases = [a for _, a in lex.aliases]
+    return sorted(set(terms) | set(aliases) | set(general)), sorted(set(general))
 
 
 def skill_text(title: str = "title", desc: str = "description_clean") -> Column:

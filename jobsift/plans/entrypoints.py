@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift import DEFAULT_AS_OF
@@ -26,7 +26,7 @@ from jobsift.operators import scoring as S
 from jobsift.operators import skills as K
 from jobsift.operators import tracker as TR
 from jobsift.plans.daily import DailyRun, _now
-from jobsift.session import new_run_folder
+from jobsift.session import checkpointed, new_run_folder
 from jobsift.sources import feeds
 from jobsift.sources.store import TableStore
 from jobsift.sources.tables import Tables
@@ -205,6 +205,28 @@ def digest_candidates_as_coded(spark: SparkSession, folder: str, as_of: datetime
     return D.digest_candidates_as_coded(t.classified_jobs, t.digest_entries, as_of)
 
 
+def digest_preview(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                   k: int = D.DIGEST_SIZE) -> DataFrame:
+    """Each profile's best unique postings if every stored posting were scored now.
+
+    The whole pipeline as one read-only plan: normalise every bronze payload, score it for
+    every profile, flag duplicate keys (newest copy is the original), keep genuine originals
+    and rank the top ``k`` per profile.
+    """
+    t = _t(spark, folder)
+    rules = S.Rules.build(t.lexicon, t.profile_skills)
+    scored = P.with_dedup_keys(S.score_pairs(P.parsed_postings(t.bronze_postings), t.profiles, rules, as_of))
+    scored = checkpointed(scored.select("bronze_id", "profile_id", "ingested_at", "title", "company", "overall_score",
+                                        "role_score", "skills_match_score", "is_genuine_de_role", "dedup_hash"), spark)
+    nothing_stored = spark.createDataFrame([], "profile_id bigint, dedup_hash string")
+    flagged = D.flag_duplicates(scored, nothing_stored)
+    kept = flagged.where(F.col("is_genuine_de_role") & ~F.col("is_duplicate"))
+    w = Window.partitionBy("profile_id").orderBy(F.col("overall_score").desc(), F.col("bronze_id"))
+    ranked = kept.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("profile_id", "rank", "bronze_id", "title", "company", "overall_score",
+                         "role_score", "skills_match_score")
+
+
 def build_daily_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     run = DailyRun(spark, _store(spark, folder, "digest"), as_of)
     started = _now()
