@@ -239,14 +239,18 @@ def apply_status_events(updates: DataFrame, profiles: DataFrame, classified: Dat
 
 
 def refused_commands(updates: DataFrame, profiles: DataFrame, classified: DataFrame,
-                     applications: DataFrame) -> DataFrame:
-    """Every tracker command that is refused, with the first failing reason."""
+                     applications: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """Every tracker command that is refused, with the first failing reason.
+
+    ``events`` may pass the accepted events already extracted from ``updates``.
+    """
     c = _with_profiles(parsed_commands(updates), profiles)
     text = F.col("text")
     candidate = ~F.col("parsed") | (text.isNotNull() & (
         text.startswith("/flag") | text.startswith("/update") | text.rlike(r"^[0-9]+$")))
     c = c.where(candidate)
-    events = extract_tracker_events(updates, profiles)
+    if events is None:
+        events = extract_tracker_events(updates, profiles)
     jobs = classified.select("profile_id", F.col("id").alias("silver_id")).distinct().withColumn("_job", F.lit(True))
     tracked = tracked_updates(events, classified, applications).select("update_id").withColumn("_tracked", F.lit(True))
     c = c.withColumn("silver_id", F.expr("try_cast(id_text as bigint)")).join(
