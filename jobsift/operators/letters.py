@@ -39,6 +39,16 @@ def build_generation_inputs(apps: DataFrame) -> DataFrame:
     )
 
 
+BUILD_GENERATION_INPUTS_SQL = """
+SELECT a.id AS tracker_id, a.profile_id, c.title, c.company,
+  substring(coalesce(c.description_clean, ''), 1, 2000) AS description,
+  coalesce(c.matched_skills, []) AS matched_skills, coalesce(c.missing_skills, []) AS missing_skills,
+  list_transform(coalesce(p.projects[1:2], []), lambda x: x.name) AS project_names,
+  list_transform(coalesce(p.projects[1:2], []), lambda x: array_to_string(coalesce(x.skills[1:6], []), ', ')) AS project_skills
+FROM applications a JOIN classified_jobs c ON c.id = a.silver_id JOIN profiles p ON p.profile_id = a.profile_id
+"""
+
+
 def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 

@@ -112,6 +112,21 @@ def stage_raw_postings(bronze: DataFrame) -> DataFrame:
     )
 
 
+STAGE_RAW_POSTINGS_SQL = """
+WITH j AS (SELECT *, try_cast(raw_json AS JSON) AS js FROM bronze_postings)
+SELECT id, source, source_job_id, content_hash,
+  json_extract_string(js, '$.title') AS title_raw,
+  json_extract_string(js, '$.company.display_name') AS company_raw,
+  json_extract_string(js, '$.location.display_name') AS location_raw,
+  json_extract_string(js, '$.description') AS description_raw,
+  json_extract_string(js, '$.redirect_url') AS url_raw,
+  try_cast(json_extract_string(js, '$.salary_min') AS DECIMAL(18,2)) AS salary_min_raw,
+  try_cast(json_extract_string(js, '$.salary_max') AS DECIMAL(18,2)) AS salary_max_raw,
+  ingested_at
+FROM j
+"""
+
+
 def with_dedup_keys(postings: DataFrame) -> DataFrame:
     """Add ``title_key``, ``company_key`` and ``dedup_hash`` to postings with title and company."""
     return postings.withColumns({
@@ -141,3 +156,11 @@ def unclassified_backlog(bronze: DataFrame, classified: DataFrame, limit: int |
     )
     order = [F.col("ingested_at").desc_nulls_last(), F.col("id").desc()]
     return global_row_number(backlog, order, "seq", limit=limit)
+
+
+UNCLASSIFIED_BACKLOG_SQL = """
+SELECT id, source, source_job_id, raw_json, ingested_at,
+  row_number() OVER (ORDER BY ingested_at DESC NULLS LAST, id DESC) AS seq
+FROM bronze_postings b
+WHERE NOT EXISTS (SELECT 1 FROM classified_jobs c WHERE c.bronze_id = b.id)
+"""

@@ -240,3 +240,18 @@ def score_from_role_and_skills(classified: DataFrame, profiles: DataFrame) -> Da
     return classified.select("id", "profile_id", "role_score", "skills_match_score").join(
         p, "profile_id", "left"
     ).select("id", "profile_id", F.when(gated, F.lit(0.0)).otherwise(score).alias("overall_score"))
+
+
+SCORE_FROM_ROLE_AND_SKILLS_SQL = """
+WITH j AS (
+  SELECT c.id, c.profile_id, coalesce(c.role_score, 0) AS r, coalesce(c.skills_match_score, 0) AS s,
+    CASE p.target_seniority WHEN 'junior' THEN 60 WHEN 'mid' THEN 100 WHEN 'senior' THEN 80 ELSE 60 END AS sen,
+    CASE WHEN p.prefer_startup IS NULL THEN 70 ELSE 65 END AS stage
+  FROM classified_jobs c LEFT JOIN profiles p ON p.profile_id = c.profile_id)
+SELECT id, profile_id,
+  CASE WHEN r < 35 OR s < 30 THEN 0.0
+       ELSE CAST(least(greatest(round(0.2 * CAST(r AS DECIMAL(20,6)) + 0.25 * CAST(s AS DECIMAL(20,6))
+                                     + 0.1 * (sen + 50 + 55) + 0.05 * (stage + 20 + 50 + 75 + 50), 2), 0), 100) AS DOUBLE)
+  END AS overall_score
+FROM j
+"""

@@ -296,6 +296,35 @@ def patch_applications(applications: DataFrame, patches: DataFrame) -> DataFrame
     )
 
 
+PATCH_APPLICATIONS_SQL = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_at) AS k FROM application_patches)
+  WHERE k = 1 AND field IN ('status', 'cover_letter', 'cv_notes', 'notes', 'applied_at')
+    AND tracker_id IN (SELECT id FROM applications)
+    AND NOT (field = 'applied_at' AND value IS NOT NULL AND try_strptime(value, '%Y-%m-%d %H:%M:%S') IS NULL)),
+l AS (
+  SELECT tracker_id, field, value, event_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY tracker_id, field ORDER BY event_at DESC, event_id DESC) AS r FROM p)
+  WHERE r = 1),
+m AS (
+  SELECT tracker_id, max(event_at) AS patched_at,
+    bool_or(field = 'status') AS has_status, max(value) FILTER (WHERE field = 'status') AS status,
+    bool_or(field = 'cover_letter') AS has_cover, max(value) FILTER (WHERE field = 'cover_letter') AS cover_letter,
+    bool_or(field = 'cv_notes') AS has_cv, max(value) FILTER (WHERE field = 'cv_notes') AS cv_notes,
+    bool_or(field = 'notes') AS has_notes, max(value) FILTER (WHERE field = 'notes') AS notes,
+    bool_or(field = 'applied_at') AS has_applied, max(value) FILTER (WHERE field = 'applied_at') AS applied_at
+  FROM l GROUP BY tracker_id)
+SELECT a.id,
+  CASE WHEN m.has_status THEN m.status ELSE a.status END AS status,
+  CASE WHEN m.has_cover THEN m.cover_letter ELSE a.cover_letter END AS cover_letter,
+  CASE WHEN m.has_cv THEN m.cv_notes ELSE a.cv_notes END AS cv_notes,
+  CASE WHEN m.has_notes THEN m.notes ELSE a.notes END AS notes,
+  CASE WHEN m.has_applied THEN CAST(strptime(m.applied_at, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) ELSE a.applied_at END AS applied_at,
+  coalesce(m.patched_at, a.updated_at) AS updated_at
+FROM applications a LEFT JOIN m ON m.tracker_id = a.id
+"""
+
+
 def resolve_job_requests(updates: DataFrame, profiles: DataFrame, classified: DataFrame,
                          applications: DataFrame) -> DataFrame:
     """Job ids typed in flag, update and cover commands, with posting and tracker details."""
