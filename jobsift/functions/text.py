@@ -19,6 +19,11 @@ WORD_CHAR = r"[\p{L}\p{N}_]"
 DEDUP_SUFFIXES = ["contract", "permanent", "perm", "ltd", "limited", "plc", "inc", "llc", "uk", "remote"]
 
 
+def ts_ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock datetime, whatever the session time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
+
+
 def s(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

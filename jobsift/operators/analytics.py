@@ -12,11 +12,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.functions.text import ts_ntz
+
 GHOSTED_AFTER_DAYS = 14
 
 
 def ts_lit(as_of: datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ts_ntz(as_of)
 
 
 def days_to_response(applied: str = "applied_at", response: str = "response_at") -> Column:

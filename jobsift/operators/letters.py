@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.functions.text import ts_ntz
+
 DESCRIPTION_CHARS = 2000
 PROJECTS = 2
 SKILLS_PER_PROJECT = 6
@@ -85,6 +87,6 @@ def letters_as_patches(letters: DataFrame, as_of: datetime) -> DataFrame:
     """Letters as tracker patches of ``cover_letter`` stamped at ``as_of``."""
     return letters.select(
         F.xxhash64(F.lit("cover_letter"), "tracker_id", F.lit(str(as_of))).alias("event_id"),
-        F.lit(as_of).cast("timestamp_ntz").alias("event_at"), "tracker_id",
+        ts_ntz(as_of).alias("event_at"), "tracker_id",
         F.lit("cover_letter").alias("field"), F.col("cover_letter").alias("value"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import DEFAULT_AS_OF
+from jobsift.functions.text import ts_ntz
 from jobsift.plans.daily import CLASSIFIED_COLUMNS, DailyRun, positive_id
 from jobsift.sources import feeds
 from jobsift.sources.store import TableStore
@@ -52,7 +53,7 @@ def process_pages(store: TableStore, pages: DataFrame, batch_id: int, as_of: dat
             backlog = store.read("bronze_postings").join(stored, "id", "left_anti")
         rows = run.scored_backlog(backlog).withColumns({
             "id": positive_id(F.lit("silver"), "bronze_id", "profile_id"),
-            "classified_at": F.lit(now).cast("timestamp_ntz"),
+            "classified_at": ts_ntz(now),
         })
         store.append("classified_jobs", rows, tag)
 
