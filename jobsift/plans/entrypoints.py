@@ -436,8 +436,19 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tailor_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Tailor a resume per tracked application and store its parts, keyed by tracker_id.
+
+    Writes the placed lines, the archetype and summary, the coverage gaps and the screening
+    keywords of each application; returns the placed lines.
+    """
+    t = _t(spark, folder)
+    store = _store(spark, folder, "resume")
+    rules = S.Rules.build(t.lexicon, t.profile_skills)
     apps, sel = _selected(spark, folder)
-    return E.place_in_sections(apps, sel)
+    store.append("resume_archetypes", apps.select("tracker_id", "archetype", "summary"), "resume")
+    store.append("resume_gaps", E.coverage_gaps(apps, sel, rules.scan_terms, rules.general, rules.profile_maps), "resume")
+    store.append("resume_keywords", E.extract_ats_keywords(apps, rules.lex.get("ats_keyword"), key="tracker_id"), "resume")
+    return store.append("resume_lines", E.place_in_sections(apps, sel), "resume")
 
 
 def build_generation_inputs(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,12 +78,16 @@ SCHEMAS: dict[str, str] = {
         f"update_id bigint, event_at {_TS}, profile_id bigint, silver_id bigint, action string, reason string"
     ),
     "refused_commands": "update_id bigint, reason string",
+    "resume_lines": "tracker_id bigint, section_seq int, line_no int, bullet_id string, text string",
+    "resume_archetypes": "tracker_id bigint, archetype string, summary string",
+    "resume_gaps": "tracker_id bigint, gaps array<string>",
+    "resume_keywords": "tracker_id bigint, ats_keywords string",
 }
 
 #: Tables that only jobs write; a folder of input tables need not hold them.
 OUTPUT_TABLES = {
     "feed_quarantine", "quality_report", "quality_alerts", "digest_outbox", "followup_reminders",
-    "tracker_events", "refused_commands",
+    "tracker_events", "refused_commands", "resume_lines", "resume_archetypes", "resume_gaps", "resume_keywords",
 }
 
 
