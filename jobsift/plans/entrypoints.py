@@ -43,7 +43,10 @@ def _store(spark: SparkSession, folder: str, kind: str) -> TableStore:
 # ---------------------------------------------------------------- feeds and bronze
 
 def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.read_feed_pages(_t(spark, folder).feed_pages)
+    """Both feed shapes as one postings table; pages whose body is not JSON are stored aside."""
+    pages = _t(spark, folder).feed_pages
+    _store(spark, folder, "pages").append("feed_quarantine", feeds.unparseable_pages(pages), "pages")
+    return feeds.read_feed_pages(pages)
 
 
 def search_postings(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
