@@ -1,6 +1,6 @@
 """Application and posting analytics: funnels, conversion, marts and run reports.
 
-Every report is one aggregation pass per table; the reference SQL beside each one states
+Every report is one aggregation pass per table; the plain SQL beside each one states
 the same result in plain SQL over tables of the same names (used as a test oracle). SQL
 constants take ``{as_of}`` as a timestamp literal where the report depends on time.
 """
