@@ -25,8 +25,8 @@ def test_ingest_and_classify_rerun_add_nothing(spark):
     keys = new.select("source", "source_job_id")
     assert keys.distinct().count() == n
     assert new.where(F.length("content_hash") != 64).count() == 0
-    again = DailyRun(spark, run.store, AS_OF)
-    assert again.ingest()[2] == 0
+    again_rows, _, again_n = DailyRun(spark, run.store, AS_OF).ingest()
+    assert again_rows.count() == 0 and again_n == n
     rows, backlog, kept = run.classify()
     profiles = run.store.read("profiles").count()
     assert rows.count() == backlog * profiles
@@ -50,6 +50,18 @@ def test_daily_run_then_rerun(spark):
     assert run.store.read("pipeline_runs").where(F.col("run_id") == run.run_id).count() == 5
 
 
+def test_stop_before_logging_is_counted_on_rerun(spark):
+    run = fresh_run(spark)
+    _, items, n = run.ingest()
+    rows, backlog, kept = run.classify()
+    assert n > 0 and backlog > 0
+    # The run stopped before writing its log rows: the rerun finishes them with the same counts.
+    phases = {r.phase: r for r in DailyRun(spark, run.store, AS_OF).run_all().collect()}
+    assert (phases["ingestion"].records_in, phases["ingestion"].records_out) == (items, n)
+    assert (phases["classification"].records_in, phases["classification"].records_out) == (backlog, kept)
+    assert run.store.read("bronze_postings").count() == run.store.seed("bronze_postings").count() + n
+
+
 def test_followups_reported_once(spark):
     run = fresh_run(spark)
     due, n = run.followups()
