@@ -78,6 +78,13 @@ SCHEMAS: dict[str, str] = {
         f"update_id bigint, event_at {_TS}, profile_id bigint, silver_id bigint, action string, reason string"
     ),
     "refused_commands": "update_id bigint, reason string",
+    "tracker_changes": (
+        f"profile_id bigint, silver_id bigint, batch_seq bigint, id bigint, status string, flagged_at {_TS}, "
+        f"applied_at {_TS}, cover_letter string, cv_notes string, notes string, response_at {_TS}, "
+        f"interview_at {_TS}, rejected_at {_TS}, offer_at {_TS}, rejection_reason string, "
+        "interview_rounds int, salary_offered int, application_method string, referral boolean, "
+        f"updated_at {_TS}, follow_up_date date, follow_up_sent boolean"
+    ),
     "resume_lines": "tracker_id bigint, section_seq int, line_no int, bullet_id string, text string",
     "resume_archetypes": "tracker_id bigint, archetype string, summary string",
     "resume_gaps": "tracker_id bigint, gaps array<string>",
@@ -87,7 +94,7 @@ SCHEMAS: dict[str, str] = {
 #: Tables that only jobs write; a folder of input tables need not hold them.
 OUTPUT_TABLES = {
     "feed_quarantine", "quality_report", "quality_alerts", "digest_outbox", "followup_reminders",
-    "tracker_events", "refused_commands", "resume_lines", "resume_archetypes", "resume_gaps", "resume_keywords",
+    "tracker_events", "refused_commands", "tracker_changes", "resume_lines", "resume_archetypes", "resume_gaps", "resume_keywords",
 }
 
 
