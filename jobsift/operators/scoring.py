@@ -29,9 +29,10 @@ SENIORITY_FIT = {
 }
 OTHER_TARGET_FIT = 60
 LEVELS = ["junior", "mid", "senior", "manager"]
-#: Profiles are broadcast to the postings when there are at most this many; otherwise they
-#: are replicated over hash buckets of the postings and joined on the bucket.
-MAX_BROADCAST_PROFILES = 100_000
+#: Profiles are broadcast to the postings when there are at most this many. Each carries its
+#: skill map (tens to a few hundred terms), so the bound keeps the broadcast near 50 MB;
+#: above it profiles are replicated over hash buckets of the postings and joined on the bucket.
+MAX_BROADCAST_PROFILES = 10_000
 PAIR_BUCKETS = 64
 
 
