@@ -140,3 +140,19 @@ def test_score_from_role_and_skills(spark):
                                    "id bigint, profile_id bigint, role_score double, skills_match_score double")
     rows = {r.id: r.overall_score for r in S.score_from_role_and_skills(stored, profiles).collect()}
     assert rows == {1: 64.75, 2: 0.0}
+
+
+def test_bucketed_pairing_equals_broadcast(spark, monkeypatch, capsys):
+    folder = data_dir()
+    lex = read_table(spark, folder, "lexicon")
+    skills = read_table(spark, folder, "profile_skills")
+    rules = S.Rules.build(lex, skills)
+    postings = P.parsed_postings(read_table(spark, folder, "bronze_postings"))
+    profiles = read_table(spark, folder, "profiles")
+    cols = ["bronze_id", "profile_id", "role_score", "skills_match_score", "overall_score", "gated"]
+    broadcast = sorted(map(tuple, S.score_pairs(postings, profiles, rules, AS_OF).select(*cols).collect()))
+    monkeypatch.setattr(S, "MAX_BROADCAST_PROFILES", 0)
+    bucketed = S.score_pairs(postings, profiles, rules, AS_OF).select(*cols)
+    bucketed.explain()
+    assert "BroadcastNestedLoopJoin" not in capsys.readouterr().out
+    assert sorted(map(tuple, bucketed.collect())) == broadcast
