@@ -486,7 +486,8 @@ def approx_overall_quantiles(classified: DataFrame, probs=(0.1, 0.25, 0.5, 0.75,
         F.percentile_approx("overall_score", list(probs), accuracy).alias("qs"),
     )
     ps = F.array(*[F.lit(float(p)) for p in probs])
-    return g.select("profile_id", "n", F.inline(F.arrays_zip(ps.alias("p"), F.col("qs").alias("q"))))
+    return g.select("profile_id", "n", F.inline(F.arrays_zip(ps.alias("p"), F.col("qs").alias("q")))).select(
+        "profile_id", "p", "n", "q")
 
 
 def approx_daily_employers(keys: DataFrame, bronze: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -448,10 +448,18 @@ def tailor_resume(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder, "resume")
     rules = S.Rules.build(t.lexicon, t.profile_skills)
     apps, sel = _selected(spark, folder)
-    store.append("resume_archetypes", apps.select("tracker_id", "archetype", "summary"), "resume")
-    store.append("resume_gaps", E.coverage_gaps(apps, sel, rules.scan_terms, rules.general, rules.profile_maps), "resume")
-    store.append("resume_keywords", E.extract_ats_keywords(apps, rules.lex.get("ats_keyword"), key="tracker_id"), "resume")
-    return store.append("resume_lines", E.place_in_sections(apps, sel), "resume")
+    # Four outputs read the same archetypes and selections: compute them once for this job.
+    apps, sel = apps.persist(), sel.persist()
+    try:
+        store.append("resume_archetypes", apps.select("tracker_id", "archetype", "summary"), "resume")
+        store.append("resume_gaps", E.coverage_gaps(apps, sel, rules.scan_terms, rules.general, rules.profile_maps),
+                     "resume")
+        store.append("resume_keywords", E.extract_ats_keywords(apps, rules.lex.get("ats_keyword"), key="tracker_id"),
+                     "resume")
+        return store.append("resume_lines", E.place_in_sections(apps, sel), "resume")
+    finally:
+        apps.unpersist()
+        sel.unpersist()
 
 
 def build_generation_inputs(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,13 +69,16 @@ def start_postings_stream(spark: SparkSession, landing_dir: str, store: TableSto
     return writer.start()
 
 
+#: Columns reported for the rows the stream added (the stored rows keep all columns).
+STREAMED_COLUMNS = [c for c in CLASSIFIED_COLUMNS if c not in ("classified_at", "overall_score")]
+
+
 def streamed_classified_rows(store: TableStore) -> DataFrame:
-    """Classified rows written by the stream (without classified_at)."""
+    """Classified rows written by the stream, reported without the processing-time column."""
     names = [n for n in store._committed("classified_jobs") if n.startswith(BATCH_PREFIX)]
     if not names:
-        return store.spark.createDataFrame([], schema_of("classified_jobs")).select(
-            *[c for c in CLASSIFIED_COLUMNS if c != "classified_at"])
-    return store._read_dirs("classified_jobs", names).select(*[c for c in CLASSIFIED_COLUMNS if c != "classified_at"])
+        return store.spark.createDataFrame([], schema_of("classified_jobs")).select(*STREAMED_COLUMNS)
+    return store._read_dirs("classified_jobs", names).select(*STREAMED_COLUMNS)
 
 
 def streamed_bronze_rows(store: TableStore) -> DataFrame:
