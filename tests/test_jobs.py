@@ -62,6 +62,22 @@ def test_stop_before_logging_is_counted_on_rerun(spark):
     assert run.store.read("bronze_postings").count() == run.store.seed("bronze_postings").count() + n
 
 
+def test_failed_phase_is_retried_on_rerun(spark, monkeypatch):
+    run = fresh_run(spark)
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("quality store unavailable")  # a made-up failure for the test
+
+    monkeypatch.setattr(DailyRun, "quality", broken)
+    first = {r.phase: r.status for r in run.run_all().collect()}
+    assert first == {"ingestion": "success", "classification": "success", "quality": "failed"}
+    monkeypatch.undo()
+    second = {r.phase: r.status for r in DailyRun(spark, run.store, AS_OF).run_all().collect()}
+    assert set(second.values()) == {"success"} and len(second) == 5
+    log = run.store.read("pipeline_runs").where(F.col("run_id") == run.run_id)
+    assert log.where("status = 'failed'").count() == 1 and log.where("status = 'success'").count() == 5
+
+
 def test_followups_reported_once(spark):
     run = fresh_run(spark)
     due, n = run.followups()
