@@ -37,7 +37,11 @@ class Lexicon:
         rows = lexicon.select("list_name", "term", "weight", "canonical").limit(MAX_LEXICON_ROWS + 1).collect()
         if len(rows) > MAX_LEXICON_ROWS:
             raise ValueError(f"lexicon has more than {MAX_LEXICON_ROWS} rows; refusing to compile it")
-        rows = sorted(rows, key=lambda r: (r.list_name or "", r.term or "", r.weight if r.weight is not None else -(10**9), r.canonical or ""))
+        def order(r):
+            weight = r.weight if r.weight is not None else -(10**9)
+            return (r.list_name or "", r.term or "", weight, r.canonical or "")
+
+        rows = sorted(rows, key=order)
         lex = cls()
         for r in rows:
             if r.list_name is None or r.term is None:

@@ -150,11 +150,16 @@ def flag_duplicates(batch: DataFrame, stored: DataFrame) -> DataFrame:
     so the newest copy is the original. The first row per key is found with an aggregate and
     joined back, which keeps a very common key from landing in a single sorting task.
     """
-    order_key = F.struct(F.col("ingested_at").isNull().alias("a"), (-F.unix_micros(F.col("ingested_at").cast("timestamp"))).alias("b"),
-                         (-F.col("bronze_id")).alias("c"))
-    firsts = batch.groupBy("profile_id", "dedup_hash").agg(F.min(F.struct(order_key.alias("k"), F.col("bronze_id"))).alias("f")).select(
-        "profile_id", "dedup_hash", F.col("f.bronze_id").alias("_first"))
-    known = stored.where(F.col("dedup_hash").isNotNull()).select("profile_id", "dedup_hash").distinct().withColumn("_known", F.lit(True))
-    j = batch.join(firsts, ["profile_id", "dedup_hash"], "left").join(known, ["profile_id", "dedup_hash"], "left")
-    dup = F.coalesce(F.col("_known"), F.lit(False)) | (F.col("dedup_hash").isNotNull() & (F.col("bronze_id") != F.col("_first")))
+    newest_first = F.struct(
+        F.col("ingested_at").isNull().alias("a"),
+        (-F.unix_micros(F.col("ingested_at").cast("timestamp"))).alias("b"),
+        (-F.col("bronze_id")).alias("c"),
+    )
+    keys = ["profile_id", "dedup_hash"]
+    firsts = batch.groupBy(*keys).agg(F.min(F.struct(newest_first.alias("k"), F.col("bronze_id"))).alias("f")).select(
+        *keys, F.col("f.bronze_id").alias("_first"))
+    known = stored.where(F.col("dedup_hash").isNotNull()).select(*keys).distinct().withColumn("_known", F.lit(True))
+    j = batch.join(firsts, keys, "left").join(known, keys, "left")
+    later_copy = F.col("dedup_hash").isNotNull() & (F.col("bronze_id") != F.col("_first"))
+    dup = F.coalesce(F.col("_known"), F.lit(False)) | later_copy
     return j.withColumn("is_duplicate", dup).drop("_first", "_known")

@@ -37,7 +37,8 @@ def build_generation_inputs(apps: DataFrame) -> DataFrame:
         F.coalesce("matched_skills", empty).alias("matched_skills"),
         F.coalesce("missing_skills", empty).alias("missing_skills"),
         F.transform(projects, lambda p: p["name"]).alias("project_names"),
-        F.transform(projects, lambda p: F.array_join(F.slice(F.coalesce(p["skills"], empty), 1, SKILLS_PER_PROJECT), ", ")).alias("project_skills"),
+        F.transform(projects, lambda p: F.array_join(
+            F.slice(F.coalesce(p["skills"], empty), 1, SKILLS_PER_PROJECT), ", ")).alias("project_skills"),
     )
 
 

@@ -175,7 +175,8 @@ def fold_status_events(updates: DataFrame) -> DataFrame:
         F.count_if(a == "interviewing").alias("ev_rounds"),
         last_of(a == "rejected", t).alias("ev_rejected_at"),
         last_of(a == "offer", t).alias("ev_offer_at"),
-        F.min(F.when(a.isin("interviewing", "rejected", "offer"), F.struct(_order().alias("o"), t.alias("v")))).getField("v").alias("ev_response_at"),
+        F.min(F.when(a.isin("interviewing", "rejected", "offer"),
+                     F.struct(_order().alias("o"), t.alias("v")))).getField("v").alias("ev_response_at"),
         last_of(a.isin("rejected", "ghosted") & F.col("reason").isNotNull(), F.col("reason")).alias("ev_reason"),
     )
 
