@@ -466,11 +466,14 @@ LEFT JOIN applications a ON a.silver_id = d.silver_id AND a.profile_id = d.profi
 """
 
 
-def employer_volume(keys: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Postings per normalised employer across sources (``keys`` from dedup keys)."""
-    total = bronze.count()
-    j = keys.select("bronze_id", F.col("company_key").alias("employer")).join(
-        bronze.select(F.col("id").alias("bronze_id"), "source", "ingested_at"), "bronze_id")
+def employer_volume(keyed: DataFrame, total: int) -> DataFrame:
+    """Postings per normalised employer across sources.
+
+    ``keyed`` holds one row per bronze row with ``company_key``, ``source`` and
+    ``ingested_at`` (parsed postings with duplicate keys), so no join back to bronze is needed;
+    ``total`` is the number of bronze rows.
+    """
+    j = keyed.select(F.col("company_key").alias("employer"), "source", "ingested_at")
     return j.groupBy("employer").agg(
         F.count("*").alias("postings"), F.count_distinct("source").alias("sources"),
         F.min("ingested_at").alias("first_ingested"), F.max("ingested_at").alias("last_ingested"),
@@ -490,18 +493,19 @@ def approx_overall_quantiles(classified: DataFrame, probs=(0.1, 0.25, 0.5, 0.75,
         "profile_id", "p", "n", "q")
 
 
-def approx_daily_employers(keys: DataFrame, bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_employers(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact postings and approximate distinct employers per ingestion day (HyperLogLog++)."""
-    j = bronze.select(F.col("id").alias("bronze_id"), "ingested_at").where(F.col("ingested_at").isNotNull()).join(
-        keys.select("bronze_id", "company_key"), "bronze_id", "left")
+    j = keyed.select("ingested_at", "company_key").where(F.col("ingested_at").isNotNull())
     return j.groupBy(F.to_date("ingested_at").alias("day")).agg(
         F.count("*").alias("postings"), F.approx_count_distinct("company_key", rsd).alias("employers"))
 
 
-def ingest_lag_by_source(postings: DataFrame, bronze: DataFrame) -> DataFrame:
-    """How old postings are when they reach bronze, per source, in recency-score buckets."""
-    j = postings.select("bronze_id", "posted_date").join(
-        bronze.select(F.col("id").alias("bronze_id"), "source", "ingested_at"), "bronze_id")
+def ingest_lag_by_source(parsed: DataFrame) -> DataFrame:
+    """How old postings are when they reach bronze, per source, in recency-score buckets.
+
+    ``parsed`` is parsed postings, which keep each bronze row's source and ingested_at.
+    """
+    j = parsed.select("source", "ingested_at", "posted_date")
     lag = F.datediff(F.to_date("ingested_at"), F.col("posted_date"))
     b = (F.when(F.col("ingested_at").isNull() | F.col("posted_date").isNull(), "unknown")
          .when(lag <= 1, "0-1").when(lag <= 3, "2-3").when(lag <= 7, "4-7")

@@ -89,18 +89,16 @@ def unclassified_backlog(spark: SparkSession, folder: str, limit: int | None = N
 
 
 def employer_volume(spark: SparkSession, folder: str) -> DataFrame:
-    b = _t(spark, folder).bronze_postings
-    return A.employer_volume(P.dedup_keys(b), b)
+    bronze = _t(spark, folder).bronze_postings
+    return A.employer_volume(P.with_dedup_keys(P.parsed_postings(bronze)), bronze.count())
 
 
 def approx_daily_employers(spark: SparkSession, folder: str) -> DataFrame:
-    b = _t(spark, folder).bronze_postings
-    return A.approx_daily_employers(P.dedup_keys(b), b)
+    return A.approx_daily_employers(P.with_dedup_keys(P.parsed_postings(_t(spark, folder).bronze_postings)))
 
 
 def ingest_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    b = _t(spark, folder).bronze_postings
-    return A.ingest_lag_by_source(P.normalize_postings(b), b)
+    return A.ingest_lag_by_source(P.parsed_postings(_t(spark, folder).bronze_postings))
 
 
 def bronze_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,6 +175,6 @@ def test_approx_employers_within_error(spark):
     exact = {}
     for b in bronze.where("ingested_at is not null").collect():
         exact.setdefault(b.ingested_at.date(), set()).add(keys[b.id])
-    for r in A.approx_daily_employers(P.dedup_keys(bronze), bronze).collect():
+    for r in A.approx_daily_employers(P.with_dedup_keys(P.parsed_postings(bronze))).collect():
         true = len(exact[r.day])
         assert abs(r.employers - true) <= (2 if true < 40 else 0.05 * true)
