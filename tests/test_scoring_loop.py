@@ -213,3 +213,64 @@ def test_all_payloads_equal_loop(spark, scale):
                    posting_quality=r.posting_quality, stack_freshness=r.stack_freshness, scope_fit=r.scope_fit,
                    timeline=r.timeline, overall_score=r.overall_score)
         assert got == pytest.approx(want), (r.bronze_id, r.profile_id)
+
+
+def py_key(s):
+    x = re.sub(r"[^a-z0-9\s\x1c-\x1f]", "", (s or "").lower())
+    x = re.sub(WS, " ", x).strip(" ")
+    for suf in ["contract", "permanent", "perm", "ltd", "limited", "plc", "inc", "llc", "uk", "remote"]:
+        x = x.replace(" " + suf, "")
+    return x.strip(" ")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bronze_reports_equal_loop(spark, scale):
+    from jobsift.operators import analytics as A
+
+    folder = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    bronze = read_table(spark, folder, "bronze_postings")
+    rows = bronze.collect()
+    norm = {r.id: loop_normalize(r.raw_json) for r in rows}
+    emp = {}
+    for r in rows:
+        e = emp.setdefault(py_key(norm[r.id]["company"]), dict(n=0, sources=set(), ts=[]))
+        e["n"] += 1
+        if r.source is not None:
+            e["sources"].add(r.source)
+        if r.ingested_at is not None:
+            e["ts"].append(r.ingested_at)
+    got = {g.employer: g for g in A.employer_volume(P.with_dedup_keys(P.parsed_postings(bronze)), len(rows)).collect()}
+    assert set(got) == set(emp)
+    for k, e in emp.items():
+        g = got[k]
+        assert (g.postings, g.sources, g.first_ingested, g.last_ingested) == (
+            e["n"], len(e["sources"]), min(e["ts"], default=None), max(e["ts"], default=None))
+        assert g.share == pytest.approx(e["n"] / len(rows))
+
+    lag = {}
+    for r in rows:
+        d = norm[r.id]["posted_date"]
+        if r.ingested_at is None or d is None:
+            b = "unknown"
+        else:
+            days = (r.ingested_at.date() - d).days
+            b = "0-1" if days <= 1 else "2-3" if days <= 3 else "4-7" if days <= 7 else \
+                "8-14" if days <= 14 else "15-30" if days <= 30 else "31+"
+        lag[(r.source, b)] = lag.get((r.source, b), 0) + 1
+    got_lag = {(g.source, g.bucket): g.postings for g in A.ingest_lag_by_source(P.parsed_postings(bronze)).collect()}
+    assert got_lag == lag
+
+
+def test_rescore_flags_changed_stored_scores(spark):
+    from jobsift.plans import entrypoints as J
+
+    folder = data_dir("sf0.01")
+    got = J.rescore_all_postings(spark, folder).collect()
+    stored = {}
+    for c in sorted(read_table(spark, folder, "classified_jobs").collect(), key=lambda c: c.id):
+        stored.setdefault((c.bronze_id, c.profile_id), c.overall_score)
+    assert len(got) == read_table(spark, folder, "bronze_postings").count() * read_table(spark, folder, "profiles").count()
+    for r in got:
+        s = stored.get((r.bronze_id, r.profile_id))
+        assert r.stored_overall == s
+        assert r.changed == (s is not None and abs(s - r.overall_score) > 0.005)
