@@ -274,3 +274,36 @@ def test_rescore_flags_changed_stored_scores(spark):
         s = stored.get((r.bronze_id, r.profile_id))
         assert r.stored_overall == s
         assert r.changed == (s is not None and abs(s - r.overall_score) > 0.005)
+
+
+def test_digest_preview_equals_loop(spark):
+    import hashlib
+    from jobsift.plans import entrypoints as J
+
+    folder = data_dir("sf0.01")
+    bronze = read_table(spark, folder, "bronze_postings").collect()
+    rules = S.Rules.build(read_table(spark, folder, "lexicon"), read_table(spark, folder, "profile_skills"))
+    idx = {}
+    for r in rules.index.collect():
+        idx.setdefault(r.profile_id, {})[r.term] = round(r.weight * 10)
+    profiles = {r.profile_id: r.asDict() for r in read_table(spark, folder, "profiles").collect()}
+    want = {}
+    for pid, prof in profiles.items():
+        rows = []
+        for b in bronze:
+            n = loop_normalize(b.raw_json)
+            sc = loop_scores(n, rules.lex, prof, idx.get(pid, {}), rules.general)
+            excluded = any(x in (n["title"] or "").lower() for x in rules.lex.get("title_exclusion"))
+            key = hashlib.sha256(f"{py_key(n['title'])}|{py_key(n['company'])}".encode()).hexdigest()
+            rows.append((b, sc, not excluded and sc["role_score"] >= 70, key))
+        first = {}
+        for b, sc, genuine, key in sorted(rows, key=lambda x: (x[0].ingested_at is None,
+                                                                -(x[0].ingested_at.timestamp() if x[0].ingested_at else 0),
+                                                                -x[0].id)):
+            first.setdefault(key, b.id)
+        kept = [(sc["overall_score"], b.id) for b, sc, genuine, key in rows if genuine and first[key] == b.id]
+        kept.sort(key=lambda x: (-x[0], x[1]))
+        for rank, (score, bid) in enumerate(kept[:20], 1):
+            want[(pid, rank)] = (bid, score)
+    got = {(r.profile_id, r.rank): (r.bronze_id, r.overall_score) for r in J.digest_preview(spark, folder).collect()}
+    assert got == want
