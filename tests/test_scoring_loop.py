@@ -307,3 +307,43 @@ def test_digest_preview_equals_loop(spark):
             want[(pid, rank)] = (bid, score)
     got = {(r.profile_id, r.rank): (r.bronze_id, r.overall_score) for r in J.digest_preview(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_classify_backlog_equals_loop(spark, scale):
+    import hashlib
+    from jobsift.plans import entrypoints as J
+
+    folder = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    bronze = read_table(spark, folder, "bronze_postings").collect()
+    classified = read_table(spark, folder, "classified_jobs").collect()
+    done = {c.bronze_id for c in classified if c.bronze_id is not None}
+    stored_hashes = {(c.profile_id, c.dedup_hash) for c in classified if c.dedup_hash is not None}
+    backlog = [b for b in bronze if b.id not in done]
+    rules = S.Rules.build(read_table(spark, folder, "lexicon"), read_table(spark, folder, "profile_skills"))
+    idx = {}
+    for r in rules.index.collect():
+        idx.setdefault(r.profile_id, {})[r.term] = round(r.weight * 10)
+    profiles = {r.profile_id: r.asDict() for r in read_table(spark, folder, "profiles").collect()}
+    order = sorted(backlog, key=lambda b: (b.ingested_at is None, -(b.ingested_at.timestamp() if b.ingested_at else 0), -b.id))
+    want = {}
+    for pid, prof in profiles.items():
+        seen = set()
+        for b in order:
+            n = loop_normalize(b.raw_json)
+            sc = loop_scores(n, rules.lex, prof, idx.get(pid, {}), rules.general)
+            excluded = any(x in (n["title"] or "").lower() for x in rules.lex.get("title_exclusion"))
+            key = hashlib.sha256(f"{py_key(n['title'])}|{py_key(n['company'])}".encode()).hexdigest()
+            dup = (pid, key) in stored_hashes or key in seen
+            seen.add(key)
+            want[(b.id, pid)] = dict(
+                title=n["title"][:500], company=n["company"][:500], description_clean=n["description_clean"],
+                salary_min=n["salary_min"], salary_max=n["salary_max"], posted_date=n["posted_date"],
+                role_score=sc["role_score"], skills_match_score=sc["skills"], overall_score=sc["overall_score"],
+                is_genuine_de_role=(not excluded and sc["role_score"] >= 70), dedup_hash=key, is_duplicate=dup,
+                source=b.source)
+    got = {(r.bronze_id, r.profile_id): r for r in J.classify_backlog(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        r = got[k]
+        assert {c: getattr(r, c) for c in w} == pytest.approx(w), k
