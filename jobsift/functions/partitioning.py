@@ -12,6 +12,8 @@ def spread(df: DataFrame) -> DataFrame:
     input held in one or two files (one Parquet row group cannot be split) would otherwise
     score every posting in one or two tasks, so its rows are dealt round-robin first.
     """
+    if df.isStreaming:
+        return df
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)

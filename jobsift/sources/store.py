@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from jobsift.sources.tables import OUTPUT_TABLES, read_table, schema_of
 
 
+SINK_PREFIX = "sink-"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, seed_dir: str, root: str):
         self.spark = spark
@@ -47,13 +50,20 @@ class TableStore:
         return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
 
     def _committed(self, table: str) -> list[str]:
+        """Committed batch folders, and stream sink folders (``sink-*``, read via their log)."""
         base = f"{self.root}/{table}"
         out = []
         for name in self._children(base):
             if self._exists(f"{base}/{name}/_SUCCESS"):
                 out.append(name)
+            elif name.startswith(SINK_PREFIX) and self._exists(f"{base}/{name}/_spark_metadata"):
+                out.append(name)
         return out
 
+    def sink_path(self, table: str, name: str) -> str:
+        """Where a streaming query writes its part of ``table`` (Spark's exactly-once file sink)."""
+        return f"{self.root}/{table}/{SINK_PREFIX}{name}"
+
     def _batch_name(self, table: str, batch_id: str) -> tuple[str | None, str]:
         """(committed folder for batch_id or None, folder name to write a new attempt to)."""
         names = self._children(f"{self.root}/{table}")
@@ -66,8 +76,12 @@ class TableStore:
     def _read_dirs(self, table: str, names: list[str]) -> DataFrame | None:
         if not names:
             return None
-        paths = [f"{self.root}/{table}/{n}" for n in names]
-        return self.spark.read.schema(schema_of(table)).parquet(*paths)
+        reader = self.spark.read.schema(schema_of(table))
+        batches = [f"{self.root}/{table}/{n}" for n in names if not n.startswith(SINK_PREFIX)]
+        # A sink folder is read on its own, so Spark lists only the files its log committed.
+        parts = [reader.parquet(*batches)] if batches else []
+        parts += [reader.parquet(f"{self.root}/{table}/{n}") for n in names if n.startswith(SINK_PREFIX)]
+        return reduce(DataFrame.unionByName, parts)
 
     # -- public API --
     def seed(self, table: str) -> DataFrame:

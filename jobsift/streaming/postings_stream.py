@@ -1,88 +1,236 @@
 """Ingest and score feed pages as they land, each posting once, across stops and restarts.
 
-Pages are read as a file stream of Parquet files with the declared page schema. Every
-micro-batch runs the batch jobs on it: append its new bronze rows, then classify the whole
-unclassified backlog. Both appends are named after the micro-batch id, so a batch that is
-run again after a failure (``foreachBatch`` is at-least-once) finds its committed output
-and adds nothing; the stream checkpoint records which files were consumed.
+Two chained streaming queries, each keeping its own keys in Spark's state store so that a
+micro-batch does work in proportion to its own size, not to the stored tables:
+
+1. **Ingest.** Landed pages (a Parquet file stream with the declared schema) are split into
+   items. Per source key, a stateful step emits the first item by fetch order once; its
+   initial state holds every key bronze already stores, so first write wins across the
+   stored table and all later batches. New rows go to an exactly-once Parquet sink inside
+   the store's bronze table.
+2. **Classify.** The new bronze rows are read back as a stream (only committed files), scored
+   for every profile, and flagged by a stateful step per (profile, duplicate key) whose
+   initial state holds the keys already classified; within a batch the newest copy is the
+   original. Rows go to an exactly-once sink inside the classified table.
+
+The backlog that was waiting before the stream started is classified once, as one batch,
+before the classify query starts. Checkpoints record progress; a restart resumes without
+loss or repeats. The state steps need the RocksDB state store, which is set on the session
+when it names no provider.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobsift import DEFAULT_AS_OF
 from jobsift.functions.text import ts_ntz
-from jobsift.plans.daily import CLASSIFIED_COLUMNS, DailyRun, positive_id
+from jobsift.operators import postings as P
+from jobsift.operators import scoring as S
+from jobsift.plans.daily import CLASSIFIED_COLUMNS, SCORED_COLUMNS, TITLE_CHARS, DailyRun, positive_id
 from jobsift.sources import feeds
-from jobsift.sources.store import TableStore
+from jobsift.sources.store import SINK_PREFIX, TableStore
 from jobsift.sources.tables import schema_of
 
-BATCH_PREFIX = "stream-"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BACKLOG_BATCH = "stream-backlog"
+SINK_NAME = "stream"
+ITEM_SCHEMA = ("source string, source_job_id string, fetched_at timestamp_ntz, request_seq int, page_id bigint, "
+               "pos int, raw_json string")
+#: Columns reported for the rows the stream added (the stored rows keep all columns).
+STREAMED_COLUMNS = [c for c in CLASSIFIED_COLUMNS if c not in ("classified_at", "overall_score")]
 
 
 def _processing_time() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def process_pages(store: TableStore, pages: DataFrame, batch_id: int, as_of: datetime = DEFAULT_AS_OF) -> None:
-    """One micro-batch: new bronze rows from ``pages``, then the classified backlog.
+def _batch_time() -> F.Column:
+    """The micro-batch's processing time as a UTC wall-clock timestamp."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
+
 
-    Scores use ``as_of``; ``ingested_at`` and ``classified_at`` are the batch's processing time.
+def _first_per_key_processor():
+    """A stateful step emitting the first item (by fetch order) of every key not seen before.
+
+    Built here so that it is shipped to the executors with the task.
     """
-    tag = f"{BATCH_PREFIX}{batch_id:012d}"
-    now = _processing_time()
-    if store.has_batch("bronze_postings", tag):
-        added = store.read_batch("bronze_postings", tag)
-    else:
-        fresh = feeds.new_bronze_rows(pages, store.read("bronze_postings"), now)
-        fresh = fresh.withColumn("id", positive_id(F.lit("bronze"), "source", "source_job_id"))
-        added = store.append("bronze_postings", fresh, tag)
-    store.append("feed_quarantine", feeds.unparseable_pages(pages), tag)
-    if not store.has_batch("classified_jobs", tag):
-        run = DailyRun(store.spark, store, as_of)
-        if any(n.startswith(BATCH_PREFIX) for n in store._committed("classified_jobs")):
-            # Later batches score only the rows they added: nothing else can be unclassified.
-            backlog = added
-        else:
-            # The first batch also takes the backlog that was waiting before the stream began.
-            stored = store.read("classified_jobs").select(F.col("bronze_id").alias("id")).where(F.col("id").isNotNull())
-            backlog = store.read("bronze_postings").join(stored, "id", "left_anti")
-        rows = run.scored_backlog(backlog).withColumns({
-            "id": positive_id(F.lit("silver"), "bronze_id", "profile_id"),
-            "classified_at": ts_ntz(now),
-        })
-        store.append("classified_jobs", rows, tag)
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+    from pyspark.sql.types import BooleanType, StructField
 
+    class FirstPerKey(StatefulProcessor):
+        def init(self, handle):
+            self.seen = handle.getValueState("seen", StructType([StructField("v", BooleanType())]))
 
-def start_postings_stream(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True, as_of: datetime = DEFAULT_AS_OF):
-    """Start the stream over ``landing_dir``; returns the StreamingQuery."""
+        def handleInputRows(self, key, rows, timerValues):
+            if self.seen.exists():
+                return
+            batch = pd.concat(list(rows))
+            yield batch.sort_values(["fetched_at", "request_seq", "page_id", "pos"], kind="stable").head(1)
+            self.seen.update((True,))
+
+        def handleInitialState(self, key, initialState, timerValues):
+            self.seen.update((True,))
+
+        def close(self):
+            pass
+
+    return FirstPerKey()
+
+
+def _duplicate_flag_processor():
+    """A stateful step flagging copies per (profile, duplicate key): the first copy ever seen
+    is the original; within one batch the newest (latest ingested, then highest bronze id)."""
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+    from pyspark.sql.types import BooleanType, StructField
+
+    class DuplicateFlag(StatefulProcessor):
+        def init(self, handle):
+            self.seen = handle.getValueState("seen", StructType([StructField("v", BooleanType())]))
+
+        def handleInputRows(self, key, rows, timerValues):
+            batch = pd.concat(list(rows))
+            batch = batch.sort_values(["ingested_at", "bronze_id"], ascending=[False, False],
+                                      na_position="last", kind="stable")
+            dup = [True] * len(batch)
+            if not self.seen.exists():
+                dup[0] = False
+                self.seen.update((True,))
+            yield batch.assign(is_duplicate=dup)
+
+        def handleInitialState(self, key, initialState, timerValues):
+            self.seen.update((True,))
+
+        def close(self):
+            pass
+
+    return DuplicateFlag()
+
+
+def _ensure_state_store(spark: SparkSession) -> None:
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
+def _writer(df: DataFrame, path: str, checkpoint: str, available_now: bool):
+    w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+
+
+def start_ingest(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
+                 files_per_batch: int = 1, available_now: bool = True):
+    """The ingest query: landed pages to new bronze rows, first write wins."""
     pages = (spark.readStream.schema(schema_of("feed_pages")).option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing_dir))
-    writer = pages.writeStream.foreachBatch(lambda df, bid: process_pages(store, df, bid, as_of)).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    items = feeds.page_items(pages).select(
+        "page_id", "source", "request_seq", "fetched_at", F.posexplode("items").alias("pos", "raw_json"),
+    ).where(F.col("raw_json").isNotNull())
+    keyed = P.parse_items(items).select(
+        "source", F.col("source_job_id_item").alias("source_job_id"), "fetched_at", "request_seq", "page_id",
+        F.col("pos").cast("int").alias("pos"), "raw_json",
+    ).where(F.col("source_job_id").isNotNull())
+    stored_keys = store.read("bronze_postings").select("source", "source_job_id").distinct()
+    firsts = keyed.groupBy("source", "source_job_id").transformWithStateInPandas(
+        statefulProcessor=_first_per_key_processor(), outputStructType=StructType.fromDDL(ITEM_SCHEMA),
+        outputMode="Append", timeMode="None", initialState=stored_keys.groupBy("source", "source_job_id"),
+    )
+    spelled = firsts.withColumn("_s", feeds.stored_spelling("raw_json"))
+    rows = spelled.select(
+        positive_id(F.lit("bronze"), "source", "source_job_id").alias("id"), "source", "source_job_id",
+        F.col("_s.content_hash").alias("content_hash"), F.col("_s.raw_json").alias("raw_json"),
+        _batch_time().alias("ingested_at"),
+    )
+    return _writer(rows, store.sink_path("bronze_postings", SINK_NAME), f"{checkpoint}/ingest", available_now).start()
+
+
+def classify_waiting_backlog(store: TableStore, as_of: datetime) -> None:
+    """Classify, once, the bronze rows that were unclassified before the stream's own rows."""
+    if store.has_batch("classified_jobs", BACKLOG_BATCH):
+        return
+    names = [n for n in store._committed("bronze_postings") if not n.startswith(SINK_PREFIX)]
+    bronze = store.seed("bronze_postings")
+    extra = store._read_dirs("bronze_postings", names)
+    if extra is not None:
+        bronze = bronze.unionByName(extra)
+    done = store.read("classified_jobs").select(F.col("bronze_id").alias("id")).where(F.col("id").isNotNull())
+    backlog = bronze.join(done, "id", "left_anti")
+    rows = DailyRun(store.spark, store, as_of).scored_backlog(backlog).withColumns({
+        "id": positive_id(F.lit("silver"), "bronze_id", "profile_id"),
+        "classified_at": ts_ntz(_processing_time()),
+    })
+    store.append("classified_jobs", rows, BACKLOG_BATCH)
+
+
+def start_classify(spark: SparkSession, store: TableStore, checkpoint: str, as_of: datetime = DEFAULT_AS_OF,
+                   available_now: bool = True):
+    """The classify query: new bronze rows scored for every profile and flagged for copies."""
+    new_bronze = spark.readStream.schema(schema_of("bronze_postings")).parquet(
+        store.sink_path("bronze_postings", SINK_NAME))
+    rules = S.Rules.build(store.seed("lexicon"), store.read("profile_skills"))
+    scored = P.with_dedup_keys(S.score_pairs(P.parsed_postings(new_bronze), store.read("profiles"), rules, as_of))
+    scored = scored.select(*SCORED_COLUMNS)
+    out_schema = StructType(scored.schema.fields + StructType.fromDDL("is_duplicate boolean").fields)
+    known = store.read("classified_jobs").where(F.col("dedup_hash").isNotNull() & F.col("profile_id").isNotNull()) \
+        .select("profile_id", "dedup_hash").distinct()
+    flagged = scored.groupBy("profile_id", "dedup_hash").transformWithStateInPandas(
+        statefulProcessor=_duplicate_flag_processor(), outputStructType=out_schema, outputMode="Append",
+        timeMode="None", initialState=known.groupBy("profile_id", "dedup_hash"),
+    )
+    cut = {c: F.substring(F.col(c), 1, TITLE_CHARS) for c in ("title", "company", "location")}
+    rows = flagged.withColumns(cut).select(
+        positive_id(F.lit("silver"), "bronze_id", "profile_id").alias("id"),
+        *[c for c in CLASSIFIED_COLUMNS if c != "classified_at"], _batch_time().alias("classified_at"),
+    )
+    return _writer(rows, store.sink_path("classified_jobs", SINK_NAME), f"{checkpoint}/classify",
+                   available_now).start()
+
+
+class PostingsStream:
+    """Both queries of the postings stream; ``awaitTermination`` waits for both."""
+
+    def __init__(self, spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
+                 files_per_batch: int = 1, available_now: bool = True, as_of: datetime = DEFAULT_AS_OF):
+        _ensure_state_store(spark)
+        classify_waiting_backlog(store, as_of)
+        self.ingest = start_ingest(spark, landing_dir, store, checkpoint, files_per_batch, available_now)
+        if available_now:
+            # Run to the end of the landed pages, then classify what they added.
+            self.ingest.awaitTermination()
+        self.classify = start_classify(spark, store, checkpoint, as_of, available_now)
+
+    def awaitTermination(self) -> None:
+        self.ingest.awaitTermination()
+        self.classify.awaitTermination()
+
+    def stop(self) -> None:
+        self.ingest.stop()
+        self.classify.stop()
 
 
-#: Columns reported for the rows the stream added (the stored rows keep all columns).
-STREAMED_COLUMNS = [c for c in CLASSIFIED_COLUMNS if c not in ("classified_at", "overall_score")]
+def start_postings_stream(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
+                          files_per_batch: int = 1, available_now: bool = True,
+                          as_of: datetime = DEFAULT_AS_OF) -> PostingsStream:
+    """Start the postings stream over ``landing_dir`` (scores use ``as_of``)."""
+    return PostingsStream(spark, landing_dir, store, checkpoint, files_per_batch, available_now, as_of)
 
 
 def streamed_classified_rows(store: TableStore) -> DataFrame:
     """Classified rows written by the stream, reported without the processing-time column."""
-    names = [n for n in store._committed("classified_jobs") if n.startswith(BATCH_PREFIX)]
+    names = [n for n in store._committed("classified_jobs")
+             if n.startswith(SINK_PREFIX) or n.split("~")[0] == BACKLOG_BATCH]
     if not names:
         return store.spark.createDataFrame([], schema_of("classified_jobs")).select(*STREAMED_COLUMNS)
     return store._read_dirs("classified_jobs", names).select(*STREAMED_COLUMNS)
 
 
 def streamed_bronze_rows(store: TableStore) -> DataFrame:
-    names = [n for n in store._committed("bronze_postings") if n.startswith(BATCH_PREFIX)]
+    names = [n for n in store._committed("bronze_postings") if n.startswith(SINK_PREFIX)]
     if not names:
         return store.spark.createDataFrame([], schema_of("bronze_postings"))
     return store._read_dirs("bronze_postings", names)
