@@ -49,7 +49,7 @@ class TableStore:
             return []
         return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
 
-    def _committed(self, table: str) -> list[str]:
+    def committed(self, table: str) -> list[str]:
         """Committed batch folders, and stream sink folders (``sink-*``, read via their log)."""
         base = f"{self.root}/{table}"
         out = []
@@ -73,7 +73,7 @@ class TableStore:
                 return n, n
         return None, f"{batch_id}~{len(mine)}"
 
-    def _read_dirs(self, table: str, names: list[str]) -> DataFrame | None:
+    def read_dirs(self, table: str, names: list[str]) -> DataFrame | None:
         if not names:
             return None
         reader = self.spark.read.schema(schema_of(table))
@@ -94,13 +94,13 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The current contents of an append table: seed plus committed batches."""
-        extra = self._read_dirs(table, self._committed(table))
+        extra = self.read_dirs(table, self.committed(table))
         base = self.seed(table)
         return base if extra is None else base.unionByName(extra)
 
     def read_batch(self, table: str, batch_id: str) -> DataFrame | None:
         done, _ = self._batch_name(table, batch_id)
-        return None if done is None else self._read_dirs(table, [done])
+        return None if done is None else self.read_dirs(table, [done])
 
     def append(self, table: str, df: DataFrame, batch_id: str) -> DataFrame:
         """Write ``df`` as batch ``batch_id`` unless that batch is committed; return the batch."""
@@ -109,28 +109,28 @@ class TableStore:
             cols = [F.col(f.name).cast(f.dataType) for f in schema_of(table).fields]
             df.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{table}/{target}")
             done = target
-        return self._read_dirs(table, [done])
+        return self.read_dirs(table, [done])
 
     def read_snapshot(self, table: str) -> DataFrame:
-        snaps = self._committed(table)
+        snaps = self.committed(table)
         if not snaps:
             return self.seed(table)
-        return self._read_dirs(table, [snaps[-1]])
+        return self.read_dirs(table, [snaps[-1]])
 
     def write_snapshot(self, table: str, df: DataFrame, snapshot_id: str) -> DataFrame:
         """Write a whole new snapshot (once per ``snapshot_id``); the newest one is current."""
-        for name in self._committed(table):
+        for name in self.committed(table):
             if name.split("~")[0].split("-", 1)[-1] == snapshot_id:
-                return self._read_dirs(table, [name])
-        seq = len(self._committed(table))
+                return self.read_dirs(table, [name])
+        seq = len(self.committed(table))
         return self.append(table, df, f"{seq:06d}-{snapshot_id}")
 
     def read_by_date(self, table: str, date_col: str) -> DataFrame:
         """Seed plus batches, where a batch replaces every date it holds (newest batch wins)."""
-        names = self._committed(table)
+        names = self.committed(table)
         parts = [self.seed(table).withColumn("_batch", F.lit(""))]
         for n in names:
-            parts.append(self._read_dirs(table, [n]).withColumn("_batch", F.lit(n)))
+            parts.append(self.read_dirs(table, [n]).withColumn("_batch", F.lit(n)))
         allrows = reduce(DataFrame.unionByName, parts)
         if not names:
             return allrows.drop("_batch")

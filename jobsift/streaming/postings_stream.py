@@ -153,9 +153,9 @@ def classify_waiting_backlog(store: TableStore, as_of: datetime) -> None:
     """Classify, once, the bronze rows that were unclassified before the stream's own rows."""
     if store.has_batch("classified_jobs", BACKLOG_BATCH):
         return
-    names = [n for n in store._committed("bronze_postings") if not n.startswith(SINK_PREFIX)]
+    names = [n for n in store.committed("bronze_postings") if not n.startswith(SINK_PREFIX)]
     bronze = store.seed("bronze_postings")
-    extra = store._read_dirs("bronze_postings", names)
+    extra = store.read_dirs("bronze_postings", names)
     if extra is not None:
         bronze = bronze.unionByName(extra)
     done = store.read("classified_jobs").select(F.col("bronze_id").alias("id")).where(F.col("id").isNotNull())
@@ -222,15 +222,15 @@ def start_postings_stream(spark: SparkSession, landing_dir: str, store: TableSto
 
 def streamed_classified_rows(store: TableStore) -> DataFrame:
     """Classified rows written by the stream, reported without the processing-time column."""
-    names = [n for n in store._committed("classified_jobs")
+    names = [n for n in store.committed("classified_jobs")
              if n.startswith(SINK_PREFIX) or n.split("~")[0] == BACKLOG_BATCH]
     if not names:
         return store.spark.createDataFrame([], schema_of("classified_jobs")).select(*STREAMED_COLUMNS)
-    return store._read_dirs("classified_jobs", names).select(*STREAMED_COLUMNS)
+    return store.read_dirs("classified_jobs", names).select(*STREAMED_COLUMNS)
 
 
 def streamed_bronze_rows(store: TableStore) -> DataFrame:
-    names = [n for n in store._committed("bronze_postings") if n.startswith(SINK_PREFIX)]
+    names = [n for n in store.committed("bronze_postings") if n.startswith(SINK_PREFIX)]
     if not names:
         return store.spark.createDataFrame([], schema_of("bronze_postings"))
-    return store._read_dirs("bronze_postings", names)
+    return store.read_dirs("bronze_postings", names)
