@@ -79,11 +79,11 @@ SCHEMAS: dict[str, str] = {
     ),
     "refused_commands": "update_id bigint, reason string",
     "tracker_changes": (
-        f"profile_id bigint, silver_id bigint, batch_seq bigint, id bigint, status string, flagged_at {_TS}, "
+        f"profile_id bigint, silver_id bigint, id bigint, status string, flagged_at {_TS}, "
         f"applied_at {_TS}, cover_letter string, cv_notes string, notes string, response_at {_TS}, "
         f"interview_at {_TS}, rejected_at {_TS}, offer_at {_TS}, rejection_reason string, "
         "interview_rounds int, salary_offered int, application_method string, referral boolean, "
-        f"updated_at {_TS}, follow_up_date date, follow_up_sent boolean"
+        f"updated_at {_TS}, follow_up_date date, follow_up_sent boolean, version bigint"
     ),
     "resume_lines": "tracker_id bigint, section_seq int, line_no int, bullet_id string, text string",
     "resume_archetypes": "tracker_id bigint, archetype string, summary string",
