@@ -94,7 +94,8 @@ SCHEMAS: dict[str, str] = {
 #: Tables that only jobs write; a folder of input tables need not hold them.
 OUTPUT_TABLES = {
     "feed_quarantine", "quality_report", "quality_alerts", "digest_outbox", "followup_reminders",
-    "tracker_events", "refused_commands", "tracker_changes", "resume_lines", "resume_archetypes", "resume_gaps", "resume_keywords",
+    "tracker_events", "refused_commands", "tracker_changes", "resume_lines", "resume_archetypes", "resume_gaps",
+    "resume_keywords",
 }
 
 
