@@ -114,8 +114,12 @@ def _duplicate_flag_processor():
 
 
 def _ensure_state_store(spark: SparkSession) -> None:
-    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+    """Use the RocksDB state store, which keyed state needs, when the session names none."""
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if not current:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    elif current != ROCKSDB_PROVIDER:
+        raise ValueError(f"the streams keep keyed state and need {STATE_PROVIDER_CONF}={ROCKSDB_PROVIDER}")
 
 
 def _writer(df: DataFrame, path: str, checkpoint: str, available_now: bool):
