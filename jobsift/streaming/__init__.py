@@ -1,0 +1 @@
+"""Structured Streaming jobs for postings and the application tracker."""
