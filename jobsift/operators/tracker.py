@@ -239,6 +239,52 @@ def apply_status_events(updates: DataFrame, profiles: DataFrame, classified: Dat
                     "follow_up_sent", "updated_at")
 
 
+def tracker_history(updates: DataFrame, profiles: DataFrame, classified: DataFrame,
+                    applications: DataFrame) -> DataFrame:
+    """The tracker state after each accepted status update, in message order, per job.
+
+    The same closed form as :func:`fold_status_events`, as running aggregates over each job's
+    updates (a job's command history is short, so the per-job window stays small). The last
+    row of a job equals its folded tracker row.
+    """
+    from pyspark.sql import Window
+
+    events = extract_tracker_events(updates, profiles)
+    new_flags = flag_applications(events, classified, applications)
+    base = base_tracker(applications, new_flags)
+    ups = tracked_updates(events, classified, applications)
+    w = Window.partitionBy("profile_id", "silver_id").orderBy("event_at", "update_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    a, t = F.col("action"), F.col("event_at")
+    running = ups.select(
+        "profile_id", "silver_id", "update_id", "event_at", "action",
+        F.first(a).over(w).alias("_first_action"), F.first(t).over(w).alias("_first_t"),
+        F.max(F.when(a == "interviewing", t)).over(w).alias("_interview_at"),
+        F.count(F.when(a == "interviewing", 1)).over(w).alias("_rounds"),
+        F.max(F.when(a == "rejected", t)).over(w).alias("_rejected_at"),
+        F.max(F.when(a == "offer", t)).over(w).alias("_offer_at"),
+        F.min(F.when(a.isin("interviewing", "rejected", "offer"), t)).over(w).alias("_response_at"),
+        F.last(F.when(a.isin("rejected", "ghosted"), F.col("reason")), ignorenulls=True).over(w).alias("_reason"),
+    )
+    j = running.join(base, ["profile_id", "silver_id"])
+    applied_now = (F.col("_first_action") == "applied") & F.col("status").isin("new", "reviewing")
+    return j.select(
+        "profile_id", "silver_id", "update_id", "event_at", "action",
+        F.col("action").alias("status_after"),
+        F.when(applied_now, F.col("_first_t")).otherwise(F.col("applied_at")).alias("applied_at"),
+        F.coalesce(F.col("response_at"), F.col("_response_at")).alias("response_at"),
+        F.coalesce(F.col("_interview_at"), F.col("interview_at")).alias("interview_at"),
+        F.coalesce(F.col("_rejected_at"), F.col("rejected_at")).alias("rejected_at"),
+        F.coalesce(F.col("_offer_at"), F.col("offer_at")).alias("offer_at"),
+        F.coalesce(F.substring(F.col("_reason"), 1, REASON_CHARS), F.col("rejection_reason")).alias("rejection_reason"),
+        F.when(F.col("_rounds") > 0, F.coalesce(F.col("interview_rounds"), F.lit(0)) + F.col("_rounds")).otherwise(
+            F.col("interview_rounds")).cast("int").alias("interview_rounds"),
+        F.when(applied_now, F.date_add(F.to_date(F.col("_first_t")), FOLLOW_UP_DAYS)).otherwise(
+            F.col("follow_up_date")).alias("follow_up_date"),
+        F.when(applied_now, F.lit(False)).otherwise(F.col("follow_up_sent")).alias("follow_up_sent"),
+    )
+
+
 def refused_commands(updates: DataFrame, profiles: DataFrame, classified: DataFrame,
                      applications: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Every tracker command that is refused, with the first failing reason.

@@ -378,6 +378,11 @@ def apply_status_events(spark: SparkSession, folder: str) -> DataFrame:
     return TR.apply_status_events(t.chat_updates, t.profiles, t.classified_jobs, t.applications)
 
 
+def tracker_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return TR.tracker_history(t.chat_updates, t.profiles, t.classified_jobs, t.applications)
+
+
 def refresh_tracker_from_chat(spark: SparkSession, folder: str) -> DataFrame:
     """Fold all chat commands into the tracker and store the event log, refusals and snapshot."""
     from jobsift.plans.tracker_jobs import refresh_tracker_job

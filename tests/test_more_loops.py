@@ -178,3 +178,21 @@ def test_approx_employers_within_error(spark):
     for r in A.approx_daily_employers(P.with_dedup_keys(P.parsed_postings(bronze))).collect():
         true = len(exact[r.day])
         assert abs(r.employers - true) <= (2 if true < 40 else 0.05 * true)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_history_ends_in_folded_state(spark, scale):
+    folder = folder_of(scale)
+    t = {n: read_table(spark, folder, n) for n in ["chat_updates", "profiles", "classified_jobs", "applications"]}
+    history = TR.tracker_history(t["chat_updates"], t["profiles"], t["classified_jobs"], t["applications"]).collect()
+    last = {}
+    for h in sorted(history, key=lambda h: (h.event_at, h.update_id)):
+        last[(h.profile_id, h.silver_id)] = h
+    folded = {(r.profile_id, r.silver_id): r for r in TR.apply_status_events(
+        t["chat_updates"], t["profiles"], t["classified_jobs"], t["applications"]).collect()}
+    assert set(last) == set(folded)
+    for k, h in last.items():
+        f = folded[k]
+        assert h.status_after == f.status and h.applied_at == f.applied_at and h.interview_rounds == f.interview_rounds
+        assert (h.response_at, h.rejected_at, h.offer_at, h.rejection_reason) == (
+            f.response_at, f.rejected_at, f.offer_at, f.rejection_reason)
