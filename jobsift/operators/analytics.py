@@ -466,6 +466,47 @@ LEFT JOIN applications a ON a.silver_id = d.silver_id AND a.profile_id = d.profi
 """
 
 
+def digest_engagement(digests: DataFrame, applications: DataFrame) -> DataFrame:
+    """Per profile and digest date: jobs sent, and how many were later flagged, applied to and
+    answered, to see whether the ranking puts the right jobs on top.
+
+    Jobs count once per digest date; a job's tracker row is its earliest-flagged row, and it
+    counts as flagged or applied when that happened on or after the digest date.
+    """
+    from jobsift.operators.tracker import stored_tracker
+
+    d = digests.where(F.col("silver_id").isNotNull()).select("profile_id", "digest_date", "silver_id").distinct()
+    a = stored_tracker(applications).select("profile_id", "silver_id", "flagged_at", "applied_at", "response_at")
+    j = d.join(a, ["profile_id", "silver_id"], "left")
+
+    def on_or_after(c: str) -> Column:
+        return F.to_date(F.col(c)) >= F.col("digest_date")
+
+    out = j.groupBy("profile_id", "digest_date").agg(
+        F.count("*").alias("jobs"),
+        F.count_if(on_or_after("flagged_at")).alias("flagged"),
+        F.count_if(on_or_after("applied_at")).alias("applied"),
+        F.count_if(on_or_after("applied_at") & F.col("response_at").isNotNull()).alias("answered"),
+    )
+    return out.withColumn("flag_rate", F.col("flagged") / F.col("jobs"))
+
+
+DIGEST_ENGAGEMENT_SQL = """
+WITH d AS (SELECT DISTINCT profile_id, digest_date, silver_id FROM digest_entries WHERE silver_id IS NOT NULL),
+a AS (
+  SELECT profile_id, silver_id, flagged_at, applied_at, response_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY profile_id, silver_id
+                                 ORDER BY flagged_at ASC NULLS LAST, id) AS r FROM applications) WHERE r = 1)
+SELECT d.profile_id, d.digest_date, count(*) AS jobs,
+  count(*) FILTER (WHERE CAST(a.flagged_at AS DATE) >= d.digest_date) AS flagged,
+  count(*) FILTER (WHERE CAST(a.applied_at AS DATE) >= d.digest_date) AS applied,
+  count(*) FILTER (WHERE CAST(a.applied_at AS DATE) >= d.digest_date AND a.response_at IS NOT NULL) AS answered,
+  count(*) FILTER (WHERE CAST(a.flagged_at AS DATE) >= d.digest_date) / count(*) AS flag_rate
+FROM d LEFT JOIN a ON a.profile_id = d.profile_id AND a.silver_id = d.silver_id
+GROUP BY 1, 2
+"""
+
+
 def employer_volume(keyed: DataFrame, total: int) -> DataFrame:
     """Postings per normalised employer across sources.
 

@@ -267,6 +267,11 @@ def outcome_mart(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_
     return A.outcome_mart(t.applications, t.classified_jobs, as_of)
 
 
+def digest_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.digest_engagement(t.digest_entries, t.applications)
+
+
 def cross_source_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return A.cross_source_duplicates(_t(spark, folder).classified_jobs)
 

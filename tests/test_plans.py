@@ -21,7 +21,7 @@ READ_ONLY = [
     "explain_role_scores", "build_skill_index", "match_skills", "score_fit_dimensions", "score_posting_dimensions",
     "score_overall", "score_from_role_and_skills", "rescore_all_postings", "extract_tracker_events",
     "refused_commands", "flag_applications", "apply_status_events", "patch_applications", "response_times",
-    "build_generation_inputs", "tracker_history",
+    "build_generation_inputs", "tracker_history", "digest_engagement",
 ]
 #: Jobs whose plan pairs every posting with every (broadcast, size-checked) profile.
 PAIRING = {"flag_duplicates", "match_skills", "score_fit_dimensions", "score_overall", "rescore_all_postings"}
