@@ -45,3 +45,10 @@ def test_plan_shape(spark, name):
         assert name in PAIRING | ONE_ROW
     if "SinglePartition" in plan:
         assert name in ONE_ROW
+
+
+@pytest.mark.parametrize("name", ["digest_candidates", "digest_candidates_as_coded", "search_postings",
+                                  "top_rejection_reasons"])
+def test_top_k_is_cut_per_task_before_the_shuffle(spark, name):
+    plan = plan_of(getattr(J, name)(spark, data_dir()))
+    assert "WindowGroupLimit" in plan
