@@ -52,3 +52,10 @@ def test_plan_shape(spark, name):
 def test_top_k_is_cut_per_task_before_the_shuffle(spark, name):
     plan = plan_of(getattr(J, name)(spark, data_dir()))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["best_unique_jobs", "flag_duplicates", "apply_status_events", "employer_volume",
+                                  "feed_keyword_yield"])
+def test_picks_combine_per_task_before_the_shuffle(spark, name):
+    plan = plan_of(getattr(J, name)(spark, data_dir()))
+    assert "partial_" in plan
