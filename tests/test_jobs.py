@@ -121,3 +121,16 @@ def test_side_tables_are_written(spark, monkeypatch):
     J.read_feed_pages(spark, data_dir())
     quarantine = stores[-1].read("feed_quarantine")
     assert quarantine.count() == quarantine.select("page_id").distinct().count()
+
+
+def test_second_day_sends_no_job_twice(spark):
+    run = fresh_run(spark)
+    run.run_all()
+    day2 = DailyRun(spark, run.store, AS_OF + dt.timedelta(days=1))
+    phases = {r.phase: r for r in day2.run_all().collect()}
+    assert phases["ingestion"].records_out == 0 and phases["classification"].records_in == 0
+    digests = run.store.read_by_date("digest_entries", "digest_date")
+    first = {(r.profile_id, r.silver_id) for r in digests.where(F.col("digest_date") == AS_OF.date()).collect()}
+    second = {(r.profile_id, r.silver_id) for r in
+              digests.where(F.col("digest_date") == (AS_OF + dt.timedelta(days=1)).date()).collect()}
+    assert first and second and not (first & second)
