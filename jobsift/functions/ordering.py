@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Partition-count bound for the offsets table that is brought to the driver.
-MAX_PARTITIONS_FOR_OFFSETS = 1_000_000
-
 
 def global_row_number(df: DataFrame, order: list[Column], name: str, limit: int | None = None) -> DataFrame:
     """Add a 1-based ``name`` column numbering ``df`` in ``order``.
@@ -27,18 +24,9 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, limit: int
     mono = "__mono"
     sorted_df = checkpointed(df.orderBy(*order).withColumn(mono, F.monotonically_increasing_id()), spark)
     pid = F.shiftright(F.col(mono), 33)
-    counts = (
-        sorted_df.groupBy(pid.alias("pid")).count().orderBy("pid")
-        .limit(MAX_PARTITIONS_FOR_OFFSETS + 1).collect()
-    )
-    if len(counts) > MAX_PARTITIONS_FOR_OFFSETS:
-        raise ValueError("too many partitions to number rows")
-    offsets, running = [], 0
-    for r in counts:
-        offsets.extend([F.lit(int(r.pid)), F.lit(running)])
-        running += int(r["count"])
-    if not offsets:
-        return sorted_df.drop(mono).withColumn(name, F.lit(None).cast("bigint")).limit(0)
-    offset_map = F.create_map(*offsets)
+    earlier = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sorted_df.groupBy(pid.alias("pid")).count().select(
+        "pid", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
     within = F.col(mono).bitwiseAND(F.lit((1 << 33) - 1))
-    return sorted_df.withColumn(name, (offset_map[pid] + within + F.lit(1)).cast("bigint")).drop(mono)
+    return sorted_df.join(offsets, pid == F.col("pid")).withColumn(
+        name, (F.col("__before") + within + 1).cast("bigint")).drop(mono, "pid", "__before")

@@ -73,16 +73,19 @@ def parse_posted_date(col) -> Column:
     )
 
 
-def salary_int(col, zero_is_null: bool) -> Column:
-    """A salary truncated toward zero; text that is not a number gives NULL."""
-    v = F.expr(f"try_cast(try_cast({_sql(col)} as double) as int)")
-    return F.nullif(v, F.lit(0)) if zero_is_null else v
+#: Decimal numbers; a cast alone would also take type suffixes and hexadecimal forms.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
+def number(col: str) -> Column:
+    """The number that a text writes in decimal, or NULL."""
+    return F.when(F.rlike(F.col(col).cast("string"), F.lit(NUMBER)), F.col(col).try_cast("double"))
 
-def _sql(col) -> str:
-    if isinstance(col, str):
-        return f"`{col}`"
-    raise TypeError("pass a column name")
+
+def salary_int(col: str, zero_is_null: bool) -> Column:
+    """A salary truncated toward zero; text that is not a number gives NULL."""
+    v = number(col).try_cast("int")
+    return F.nullif(v, F.lit(0)) if zero_is_null else v
 
 
 def dedup_norm(col) -> Column:

@@ -215,7 +215,7 @@ FROM classified_jobs GROUP BY profile_id
 
 def status_counts(applications: DataFrame) -> DataFrame:
     return applications.groupBy("profile_id", "status").agg(F.count("*").alias("cnt")).orderBy(
-        "profile_id", F.col("cnt").desc(), F.col("status").asc_nulls_last())
+        F.col("cnt").desc(), F.col("status").asc_nulls_last(), "profile_id")
 
 
 STATUS_COUNTS_SQL = "SELECT profile_id, status, count(*) AS cnt FROM applications GROUP BY 1, 2"
@@ -358,7 +358,7 @@ def best_unique_jobs(classified: DataFrame) -> DataFrame:
     )).alias("b")
     g = classified.where(F.col("is_genuine_de_role")).groupBy("profile_id", "dedup_hash").agg(pick)
     lo, hi = F.col("b.salary_min"), F.col("b.salary_max")
-    mid = F.when(lo.isNotNull() & hi.isNotNull(), F.expr("(b.salary_min + b.salary_max) div 2")).otherwise(
+    mid = F.when(lo.isNotNull() & hi.isNotNull(), F.expr("(cast(b.salary_min as bigint) + b.salary_max) div 2")).otherwise(
         F.coalesce(lo, hi)).cast("int")
     sk = F.col("b.skills_match_score")
     tier = F.when(sk >= 80, "excellent").when(sk >= 60, "good").when(sk >= 40, "fair").otherwise("low")
@@ -444,7 +444,7 @@ def digest_mart(digests: DataFrame, classified: DataFrame, applications: DataFra
     s = F.col("overall_score")
     label = F.when(s >= 80, "Top Match").when(s >= 60, "Good Match").otherwise("Worth Reviewing")
     mid = F.when(F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull(),
-                 F.expr("(salary_min + salary_max) div 2")).cast("int")
+                 F.expr("(cast(salary_min as bigint) + salary_max) div 2")).cast("int")
     return j.select(
         "digest_id", "profile_id", "digest_date", "rank_position", "digest_sent", "title", "company",
         "location", "salary_min", "salary_max", "url", "source", "role_score", "skills_match_score",

@@ -64,8 +64,8 @@ def parse_items(df: DataFrame, json_col: str = "raw_json") -> DataFrame:
         g("contract_type").alias("contract_nested"),
         g("contractType").alias("contract_flat"),
     ).withColumns({
-        "salary_min_num": F.expr("try_cast(salary_min_text as double)"),
-        "salary_max_num": F.expr("try_cast(salary_max_text as double)"),
+        "salary_min_num": T.number("salary_min_text"),
+        "salary_max_num": T.number("salary_max_text"),
     })
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -12,13 +13,18 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names none (a local
-    test session) is a private temporary folder created and registered as the checkpoint dir.
+    It is the cluster's ``spark.checkpoint.dir``, or else the folder set as checkpoint dir. A
+    local session that names none gets a private temporary folder; on a cluster that would be
+    a folder of one machine only, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="jobsift-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
