@@ -162,7 +162,10 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
-    """The same documents with every secret replaced; overlapping ones by a single mark."""
+    """The same documents with every secret replaced; overlapping ones by a single mark.
+
+    ``n_chars``, if there is such a column, follows the new text.
+    """
     text = F.col("row.text")
 
     def cut(done: Column, span: Column) -> Column:
@@ -173,9 +176,9 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
 
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    new_text = F.when(F.size("spans") > 0, clean).otherwise(text)
-    return with_spans(documents).select(
-        *(new_text.alias(c) if c.lower() == "text" else F.col(f"row.`{c}`") for c in documents.columns))
+    rows = with_spans(documents).select("row", F.when(F.size("spans") > 0, clean).alias("clean"))
+    changed = {"text": F.coalesce("clean", text), "n_chars": F.coalesce(F.length("clean"), "row.n_chars")}
+    return rows.select(*(changed[c].alias(c) if c in changed else F.col(f"row.`{c}`") for c in documents.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
