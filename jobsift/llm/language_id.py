@@ -20,8 +20,10 @@ from jobsift.llm.chunks import read, text_rows
 
 #: N-grams in a profile.
 PROFILE = 400
-#: At most so many labelled documents of each language are read to learn its profile.
+#: About so many labelled documents of each language are read to learn its profile.
 TRAINING_DOCUMENTS = 1000
+#: Profiles are kept for the languages with most documents.
+LANGUAGES = 1000
 UNDETERMINED = "und"
 
 
@@ -52,13 +54,18 @@ def ranked(found: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 
 
 def language_profiles(documents: DataFrame, size: int = PROFILE, per_language: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``lang, gram, rank`` from a bounded sample of the documents that have a language and a text."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        documents.where("lang is not null and text is not null").select("lang", "doc_id")
-        .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_language)
-        .select("lang", "doc_id").distinct()
-    )
+    """``lang, gram, rank`` from a bounded sample of the documents that have a language and a text.
+
+    A document is drawn by the hash of its id, with a share that gives each language about
+    ``per_language`` of them. Only the ``LANGUAGES`` with most documents get a profile.
+    """
+    labelled = documents.where("lang is not null and text is not null")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    if not sizes:
+        return documents.sparkSession.createDataFrame([], "lang string, gram long, rank int")
+    shares = F.create_map(*(F.lit(v) for row in sizes for v in (row.lang, min(1.0, per_language / row["count"]))))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    chosen = labelled.where(draw < F.try_element_at(shares, F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_rows(batches):
@@ -75,11 +82,10 @@ def language_profiles(documents: DataFrame, size: int = PROFILE, per_language: i
 
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return (
-        documents.select("lang", "doc_id", "text").join(chosen, ["lang", "doc_id"], "left_semi").select("lang", "text")
-        .mapInArrow(count, "lang string, gram long, n long")
+        chosen.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(by_count) - 1).where(F.col("rank") < size)
-        .select("lang", "gram", "rank")
+        .withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= size)
+        .select("lang", "gram", (F.col("place") - 1).alias("rank"))
     )
 
 
