@@ -115,7 +115,7 @@ class Run:
     def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
         """Those pairs ``a, b`` whose full sets are similar enough."""
         pairs = self.written(pairs.distinct(), f"{name}-pairs")
-        wanted = self.written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{name}-ids")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_rows(batches):
@@ -127,16 +127,21 @@ class Run:
         both = pairs.join(sets_of.toDF("a", "of_a"), "a").join(sets_of.toDF("b", "of_b"), "b")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         return self.written(both.where(
-            100 * shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b").distinct(), name)
+            100 * shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), name)
 
     def components(self, links: DataFrame, name: str) -> DataFrame:
         """``doc_id, component``: the smallest id that links lead to, for every linked id.
 
         Each round ties all larger neighbours, then all smaller ones, to the smallest neighbour,
-        until every id is tied to the smallest of its component alone.
+        until every id is tied to one other that is tied to no smaller one.
         """
-        edges, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None
+        edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         for n in range(100):
+            ends = edges.select(F.explode(F.array(
+                F.struct(F.col("a").alias("id"), F.lit(1).alias("up")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("end"))
+            tied = ends.groupBy("end.id").agg(F.sum("end.up").alias("up"), F.count("*").alias("all"))
+            if tied.where("up > 1 or up = 1 and all > 1").isEmpty():
+                break
             both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
             least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
             large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -144,10 +149,6 @@ class Run:
             small = large.join(least, "a").select(F.explode(F.array(
                 F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
             edges = self.written(small.select("e.a", "e.b").where("a > b").distinct(), f"{name}-{n}")
-            now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-            if now == before:
-                break
-            before = now
         return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
 
     def find(self) -> DataFrame:
@@ -178,7 +179,8 @@ class Run:
                                      & (F.col("x.component") != F.col("y.component")) & plausible("x.set", "y.set"))
         more = self.confirmed(apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "others")
 
-        reached = self.components(near.unionByName(more), "components")
+        ties = joined.toDF("a", "b").unionByName(more).distinct()
+        reached = joined if more.isEmpty() else self.components(ties, "components")
         leaders_of = classes.join(reached, "doc_id", "left").select(
             "high", "low", F.coalesce("component", "doc_id").alias("component"))
         return drawn.select("doc_id", "n_shingles", "high", "low").join(leaders_of, ["high", "low"], "left").select(
