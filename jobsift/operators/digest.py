@@ -148,7 +148,8 @@ def flag_duplicates(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     Batch order per profile is newest ingestion first (NULL last), then bronze id descending,
     so the newest copy is the original. The first row per key is found with an aggregate and
-    joined back, which keeps a very common key from landing in a single sorting task.
+    stored keys with a semi-join, whose hot keys Spark can split; both are attached by posting,
+    so the rows of a very common key never meet in one task.
     """
     newest_first = F.struct(
         F.col("ingested_at").isNull().alias("a"),
@@ -156,10 +157,11 @@ def flag_duplicates(batch: DataFrame, stored: DataFrame) -> DataFrame:
         (-F.col("bronze_id")).alias("c"),
     )
     keys = ["profile_id", "dedup_hash"]
-    firsts = batch.groupBy(*keys).agg(F.min(F.struct(newest_first.alias("k"), F.col("bronze_id"))).alias("f")).select(
-        *keys, F.col("f.bronze_id").alias("_first"))
-    known = stored.where(F.col("dedup_hash").isNotNull()).select(*keys).distinct().withColumn("_known", F.lit(True))
-    j = batch.join(firsts, keys, "left").join(known, keys, "left")
-    later_copy = F.col("dedup_hash").isNotNull() & (F.col("bronze_id") != F.col("_first"))
-    dup = F.coalesce(F.col("_known"), F.lit(False)) | later_copy
-    return j.withColumn("is_duplicate", dup).drop("_first", "_known")
+    row = [*keys, "bronze_id"]
+    keyed = batch.where(F.col("dedup_hash").isNotNull())
+    firsts = keyed.groupBy(*keys).agg(F.min(F.struct(newest_first.alias("k"), F.col("bronze_id"))).alias("f")).select(
+        *keys, F.col("f.bronze_id").alias("bronze_id"))
+    known = keyed.select(*row).join(stored.select(*keys), keys, "left_semi")
+    originals = firsts.join(known, row, "left_anti").withColumn("_original", F.lit(True))
+    dup = F.col("dedup_hash").isNotNull() & F.col("_original").isNull()
+    return batch.join(originals, row, "left").withColumn("is_duplicate", dup).drop("_original")

@@ -29,11 +29,9 @@ SENIORITY_FIT = {
 }
 OTHER_TARGET_FIT = 60
 LEVELS = ["junior", "mid", "senior", "manager"]
-#: Profiles are broadcast to the postings when there are at most this many. Each carries its
-#: skill map (tens to a few hundred terms), so the bound keeps the broadcast near 50 MB;
-#: above it profiles are replicated over hash buckets of the postings and joined on the bucket.
-MAX_BROADCAST_PROFILES = 10_000
-PAIR_BUCKETS = 64
+#: Profiles are broadcast to the postings when they and their skills are at most so many, about
+#: 50 MB; larger tables are replicated over hash buckets of the postings and joined on the bucket.
+MAX_BROADCAST_ENTRIES = 500_000
 
 
 @dataclass
@@ -112,16 +110,18 @@ def prepared_profiles(profiles: DataFrame, rules: Rules) -> DataFrame:
 def pair_with_profiles(postings: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every posting paired with every profile.
 
-    A profile table of checked size is broadcast. A larger one is replicated over
-    ``PAIR_BUCKETS`` hash buckets of the postings and joined on the bucket, so each task sees
-    a slice of the postings and all profiles, and no single task holds the product.
+    A profile table of checked size is broadcast. A larger one is replicated over as many hash
+    buckets as the postings have partitions and joined on the bucket, so each task sees a slice
+    of the postings and all profiles, and no single task holds the product.
     """
-    n = profiles.count()
-    if n <= MAX_BROADCAST_PROFILES:
+    skill_terms = F.coalesce(F.size("skill_index"), F.lit(0)) if "skill_index" in profiles.columns else F.lit(0)
+    entries = profiles.agg(F.sum(1 + F.greatest(skill_terms, F.lit(0)))).first()[0] or 0
+    if entries <= MAX_BROADCAST_ENTRIES:
         return postings.withColumn("_b", F.lit(0)).join(
             F.broadcast(profiles.withColumn("_b", F.lit(0))), "_b").drop("_b")
-    left = postings.withColumn("_b", F.pmod(F.xxhash64("bronze_id"), F.lit(PAIR_BUCKETS)))
-    right = profiles.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(PAIR_BUCKETS - 1))))
+    buckets = max(postings.rdd.getNumPartitions(), int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    left = postings.withColumn("_b", F.pmod(F.xxhash64("bronze_id"), F.lit(buckets)))
+    right = profiles.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return left.join(right, "_b").drop("_b")
 
 

@@ -113,14 +113,15 @@ def extract_ats_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def flag_excluded_titles(spark: SparkSession, folder: str) -> DataFrame:
+def flag_excluded_titles(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
+    """Excluded titles by the lexicon's phrases and the ``extra`` ones."""
     t = _t(spark, folder)
-    return R.flag_excluded_titles(P.normalize_postings(t.bronze_postings), Lexicon.from_table(t.lexicon))
+    return R.flag_excluded_titles(P.normalize_postings(t.bronze_postings), Lexicon.from_table(t.lexicon), extra)
 
 
-def classify_roles(spark: SparkSession, folder: str) -> DataFrame:
+def classify_roles(spark: SparkSession, folder: str, threshold: int = R.DEFAULT_THRESHOLD) -> DataFrame:
     t = _t(spark, folder)
-    return R.classify_roles(P.normalize_postings(t.bronze_postings), Lexicon.from_table(t.lexicon))
+    return R.classify_roles(P.normalize_postings(t.bronze_postings), Lexicon.from_table(t.lexicon), threshold)
 
 
 def explain_role_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,9 +197,10 @@ def classify_backlog(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
 
 # ---------------------------------------------------------------- digests and marts
 
-def digest_candidates(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def digest_candidates(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                      k: int = D.DIGEST_SIZE) -> DataFrame:
     t = _t(spark, folder)
-    return D.digest_candidates(t.classified_jobs, t.digest_entries, as_of)
+    return D.digest_candidates(t.classified_jobs, t.digest_entries, as_of, k)
 
 
 def digest_candidates_as_coded(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -228,10 +230,11 @@ def digest_preview(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
                          "role_score", "skills_match_score")
 
 
-def build_daily_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def build_daily_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                       k: int = D.DIGEST_SIZE) -> DataFrame:
     run = DailyRun(spark, _store(spark, folder, "digest"), as_of)
     started = _now()
-    rows, n_in, n_out = run.digest()
+    rows, n_in, n_out = run.digest(k)
     run.log("digest", "success", n_in, n_out, started)
     return rows
 
@@ -424,18 +427,22 @@ def _apps(spark: SparkSession, folder: str) -> DataFrame:
     return E.applications_with_postings(t.applications, t.classified_jobs, t.profiles)
 
 
-def assign_archetypes(spark: SparkSession, folder: str) -> DataFrame:
-    return E.assign_archetypes(_apps(spark, folder)).select("tracker_id", "archetype", "summary")
+def assign_archetypes(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
+    """Archetypes by the ``labels`` (tracker_id, archetype) if given, else by tag hits."""
+    return E.assign_archetypes(_apps(spark, folder), labels).select("tracker_id", "archetype", "summary")
 
 
-def _selected(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _selected(spark: SparkSession, folder: str, labels: DataFrame | None = None,
+              scores: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     t = _t(spark, folder)
-    apps = E.assign_archetypes(_apps(spark, folder))
-    return apps, E.select_bullets(E.ranked_bullets(apps, t.story_bullets))
+    apps = E.assign_archetypes(_apps(spark, folder), labels)
+    return apps, E.select_bullets(E.ranked_bullets(apps, t.story_bullets, scores))
 
 
-def select_bullets(spark: SparkSession, folder: str) -> DataFrame:
-    _, sel = _selected(spark, folder)
+def select_bullets(spark: SparkSession, folder: str, labels: DataFrame | None = None,
+                   scores: DataFrame | None = None) -> DataFrame:
+    """Selected bullets, by supplied labels and relevance ``scores`` (tracker_id, bullet_id, relevance) if given."""
+    _, sel = _selected(spark, folder, labels, scores)
     return sel.select("tracker_id", "bullet_id", "position", "rank", "composite")
 
 
@@ -474,12 +481,16 @@ def build_generation_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return L.build_generation_inputs(_apps(spark, folder))
 
 
-def generate_cover_letters(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Template letters for applications without one, saved onto the tracker as patches."""
+def generate_cover_letters(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                           template: str = L.DEFAULT_TEMPLATE, supplied: DataFrame | None = None) -> DataFrame:
+    """Letters for applications without one, saved onto the tracker as patches.
+
+    They follow ``template``, but for the bodies (tracker_id, body) that are ``supplied``.
+    """
     store = _store(spark, folder, "letters")
     apps = E.applications_with_postings(store.read_snapshot("applications"), store.read("classified_jobs"),
                                         store.read("profiles"), profile_join="left")
-    letters = L.template_letters(apps, as_of)
+    letters = L.template_letters(apps, as_of, template, supplied)
     patches = store.append("application_patches", L.letters_as_patches(letters, as_of), f"{as_of:%Y%m%dT%H%M%S}-letters")
     tracker = store.read_snapshot("applications")
     patched = TR.patch_applications(tracker, patches)

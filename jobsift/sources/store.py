@@ -8,8 +8,8 @@ deleted or overwritten:
 
 * ``append`` tables (bronze, classified, run log, event logs) read as seed plus all batches;
 * ``snapshot`` tables (the tracker) read as the newest committed snapshot, else the seed;
-* ``by_date`` tables (digests) let a batch replace whole dates: for each date the newest
-  batch that holds it wins over older batches and over the seed.
+* ``by_date`` tables (digests) let a batch replace a whole date, which its name ends with: the
+  newest batch of a date wins over older ones and over the seed.
 """
 
 from __future__ import annotations
@@ -126,17 +126,14 @@ class TableStore:
         return self.append(table, df, f"{seq:06d}-{snapshot_id}")
 
     def read_by_date(self, table: str, date_col: str) -> DataFrame:
-        """Seed plus batches, where a batch replaces every date it holds (newest batch wins)."""
-        names = self.committed(table)
-        parts = [self.seed(table).withColumn("_batch", F.lit(""))]
-        for n in names:
-            parts.append(self.read_dirs(table, [n]).withColumn("_batch", F.lit(n)))
-        allrows = reduce(DataFrame.unionByName, parts)
-        if not names:
-            return allrows.drop("_batch")
-        # Which batch owns each date: the newest one that has rows of it. One row per calendar
-        # date, so the table stays small enough to broadcast.
-        owners = allrows.where(F.col("_batch") != "").groupBy(date_col).agg(F.max("_batch").alias("_owner"))
-        joined = allrows.join(F.broadcast(owners), date_col, "left")
-        keep = F.when(F.col("_owner").isNull(), F.col("_batch") == "").otherwise(F.col("_batch") == F.col("_owner"))
-        return joined.where(keep).drop("_batch", "_owner")
+        """Seed plus the newest batch of each date that ``replace_date`` wrote, even an empty one."""
+        newest = {name.split("~")[0].rsplit("@", 1)[1]: name for name in self.committed(table)}
+        if not newest:
+            return self.seed(table)
+        replaced = F.col(date_col).cast("string").isin([*newest])
+        kept = self.seed(table).where(~F.coalesce(replaced, F.lit(False)))
+        return kept.unionByName(self.read_dirs(table, [*newest.values()]))
+
+    def replace_date(self, table: str, df: DataFrame, date, batch_id: str) -> DataFrame:
+        """Write ``df`` as all rows of one date (once per ``batch_id``); batches count by their names."""
+        return self.append(table, df, f"{batch_id}@{date}")
