@@ -11,7 +11,7 @@ all pairs; only members that are still apart are then compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,10 @@ SIMILARITY = 75  # percent
 BANDS, ROWS = 32, 4
 #: Estimates spread by 0.046 around a similarity of 0.75; pairs this far below it are dropped.
 LEAST_ESTIMATE = 0.5
+#: Crowded buckets are compared by longer signatures, one bit each of more minima: these estimates spread by 0.021.
+LONG, LEAST_LONG_ESTIMATE = 1024, 0.65
 MIX = np.random.default_rng(7).integers(1, 2**63, (4, BANDS * ROWS), np.uint64) << np.uint64(1) | np.uint64(1)
+LONG_MIX = np.random.default_rng(8).integers(1, 2**63, (3, LONG), np.uint64) << np.uint64(1) | np.uint64(1)
 
 
 def shingles(text: bytes, size: int = WORDS) -> np.ndarray:
@@ -42,19 +45,24 @@ def shingles(text: bytes, size: int = WORDS) -> np.ndarray:
     return np.unique((mixed ^ (mixed >> np.uint64(29))) * MIX[1, size])
 
 
-def minima(found: np.ndarray) -> np.ndarray:
+def minima(found: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The least value of the set under each hash function."""
-    least = np.full(BANDS * ROWS, 2**64 - 1, np.uint64)
-    for at in range(0, len(found), 2048):
-        least = np.minimum(least, (found[at : at + 2048, None] * MIX[2] + MIX[3]).min(axis=0))
+    least, rows = np.full(len(factors), 2**64 - 1, np.uint64), 2**18 // len(factors)
+    for at in range(0, len(found), rows):
+        least = np.minimum(least, (found[at : at + rows, None] * factors + terms).min(axis=0))
     return least
 
 
+def packed(least: np.ndarray, factors: np.ndarray, bits: int) -> np.ndarray:
+    """So many bits of every minimum, packed into 64-bit numbers."""
+    kept = (least * factors >> np.uint64(64 - bits)).reshape(-1, 64 // bits) << np.arange(0, 64, bits, dtype=np.uint64)
+    return np.bitwise_or.reduce(kept, axis=1).view(np.int64)
+
+
 def signature(least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each band, and two bits of every minimum packed into 64-bit numbers."""
+    """A key for each band, and the packed bits."""
     keys = (least.reshape(BANDS, ROWS) * MIX[0, :ROWS]).sum(axis=1, dtype=np.uint64) * MIX[1, :BANDS]
-    bits = (least * MIX[1] >> np.uint64(62)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
-    return keys.view(np.int64), np.bitwise_or.reduce(bits, axis=1).view(np.int64)
+    return keys.view(np.int64), packed(least, MIX[1], 2)
 
 
 def sketches(documents: DataFrame) -> DataFrame:
@@ -66,7 +74,7 @@ def sketches(documents: DataFrame) -> DataFrame:
             for text in batch.column(1).to_pylist():
                 found = shingles(text or b"")
                 whole = xxhash.xxh128_intdigest(found.tobytes())
-                key, bit = signature(minima(found)) if len(found) else ([], [])
+                key, bit = signature(minima(found, MIX[2], MIX[3])) if len(found) else ([], [])
                 sizes.append(len(found))
                 high.append((whole >> 64) - 2**63 if len(found) else None)
                 low.append(whole % 2**64 - 2**63 if len(found) else None)
@@ -93,11 +101,14 @@ def estimate(a: Column, b: Column) -> Column:
     return (same - 0.25) / 0.75
 
 
-def plausible(a: str, b: str) -> Column:
-    """Whether the sizes and signatures of two sets allow the wanted similarity."""
-    sizes = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (
-        estimate(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= LEAST_ESTIMATE)
+def long_estimate(a: Column, b: Column) -> Column:
+    """The same from long signatures, where half of the bits agree by chance."""
+    differing = sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(LONG // 64))
+    return 1 - differing * (2 / LONG)
+
+
+def sizes_allow(a: Column, b: Column) -> Column:
+    return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
 
 class Run:
@@ -112,18 +123,21 @@ class Run:
         rows.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
-        """Those pairs ``a, b`` whose full sets are similar enough."""
-        pairs = self.written(pairs.distinct(), f"{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    def numbers(self, wanted: DataFrame, of: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+        """``doc_id, numbers``: what ``of`` makes of the full set of each wanted document."""
 
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_rows(batches):
-                found = [shingles(text or b"").view(np.int64) for text in batch.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                found = [of(shingles(text or b"")) for text in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "numbers"])
 
         texts = self.documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-        sets_of = self.written(texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>"), f"{name}-sets")
+        return self.written(texts.join(wanted, "doc_id", "left_semi").mapInArrow(compute, "doc_id long, numbers array<long>"), name)
+
+    def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Those pairs ``a, b`` whose full sets are similar enough."""
+        pairs = self.written(pairs.distinct(), f"{name}-pairs")
+        sets_of = self.numbers(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), lambda found: found.view(np.int64), f"{name}-sets")
         both = pairs.join(sets_of.toDF("a", "of_a"), "a").join(sets_of.toDF("b", "of_b"), "b")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         return self.written(both.where(
@@ -166,7 +180,9 @@ class Run:
         members = self.written(places.join(shared, "key"), "members")
         stars = members.where("doc_id != centre").select("doc_id", "centre").distinct().join(sets, "doc_id").join(
             sets.toDF("centre", "other"), "centre")
-        near = self.confirmed(stars.where(plausible("set", "other")).select(
+        near = self.confirmed(stars.where(
+            sizes_allow(F.col("set.n"), F.col("other.n")) & (estimate(F.col("set.bits"), F.col("other.bits")) >= LEAST_ESTIMATE)
+        ).select(
             F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")), "stars")
 
         # Members of a bucket that the stars have not joined yet.
@@ -174,9 +190,14 @@ class Run:
         rest = members.where("members > 2").select("key", "doc_id").join(joined, "doc_id", "left").select(
             "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         several = rest.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first != last")
-        rest = self.written(rest.join(several, "key", "left_semi").join(sets, "doc_id"), "rest")
-        apart = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                                     & (F.col("x.component") != F.col("y.component")) & plausible("x.set", "y.set"))
+        rest = self.written(rest.join(several, "key", "left_semi"), "rest")
+        signatures = self.numbers(
+            rest.select("doc_id"), lambda found: packed(minima(found, *LONG_MIX[:2]), LONG_MIX[2], 1), "signatures")
+        rest = rest.join(sets.select("doc_id", "set.n").distinct(), "doc_id").join(signatures.distinct(), "doc_id")
+        apart = rest.alias("x").join(rest.alias("y"), (
+            (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+            & (F.col("x.component") != F.col("y.component")) & sizes_allow(F.col("x.n"), F.col("y.n"))
+            & (long_estimate(F.col("x.numbers"), F.col("y.numbers")) >= LEAST_LONG_ESTIMATE)))
         more = self.confirmed(apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "others")
 
         ties = joined.toDF("a", "b").unionByName(more).distinct()
