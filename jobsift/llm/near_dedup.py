@@ -28,8 +28,10 @@ SIMILARITY = 75  # percent
 BANDS, ROWS = 32, 4
 #: Estimates spread by 0.046 around a similarity of 0.75; pairs this far below it are dropped.
 LEAST_ESTIMATE = 0.5
-#: Crowded buckets are compared by longer signatures, one bit each of more minima: these estimates spread by 0.021.
-LONG, LEAST_LONG_ESTIMATE = 1024, 0.65
+#: Crowded buckets are compared by longer signatures, one bit each of more minima: these estimates spread by 0.015.
+LONG, LEAST_LONG_ESTIMATE = 2048, 0.68
+#: Half of such a signature spreads by 0.021.
+LEAST_HALF_ESTIMATE = 0.65
 MIX = np.random.default_rng(7).integers(1, 2**63, (4, BANDS * ROWS), np.uint64) << np.uint64(1) | np.uint64(1)
 LONG_MIX = np.random.default_rng(8).integers(1, 2**63, (3, LONG), np.uint64) << np.uint64(1) | np.uint64(1)
 
@@ -101,10 +103,16 @@ def estimate(a: Column, b: Column) -> Column:
     return (same - 0.25) / 0.75
 
 
-def long_estimate(a: Column, b: Column) -> Column:
-    """The same from long signatures, where half of the bits agree by chance."""
-    differing = sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(LONG // 64))
-    return 1 - differing * (2 / LONG)
+def alike(a: Column, b: Column) -> Column:
+    """Whether long signatures, where half of the bits agree by chance, allow the wanted similarity.
+
+    The first half of the bits rules out most pairs in generated code, which stays short enough to
+    be compiled; only the others are compared in full.
+    """
+    apart = lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    half = sum(apart(F.get(a, F.lit(i)), F.get(b, F.lit(i))) for i in range(LONG // 128))
+    full = F.aggregate(F.zip_with(a, b, apart), F.lit(0), lambda held, n: held + n)
+    return (half <= int((1 - LEAST_HALF_ESTIMATE) * LONG / 4)) & (full <= int((1 - LEAST_LONG_ESTIMATE) * LONG / 2))
 
 
 def sizes_allow(a: Column, b: Column) -> Column:
@@ -197,7 +205,7 @@ class Run:
         apart = rest.alias("x").join(rest.alias("y"), (
             (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
             & (F.col("x.component") != F.col("y.component")) & sizes_allow(F.col("x.n"), F.col("y.n"))
-            & (long_estimate(F.col("x.numbers"), F.col("y.numbers")) >= LEAST_LONG_ESTIMATE)))
+            & alike(F.col("x.numbers"), F.col("y.numbers"))))
         more = self.confirmed(apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "others")
 
         ties = joined.toDF("a", "b").unionByName(more).distinct()
