@@ -182,7 +182,7 @@ class Run:
         leaders = self.written(leaders.select("doc_id", F.struct(F.col("n_shingles").alias("n"), "bits").alias("set"), "keys"), "leaders")
 
         places = leaders.select("doc_id", F.explode("keys").alias("key"))
-        centre = F.min(F.struct(F.xxhash64("doc_id", "key"), "doc_id"))["doc_id"]
+        centre = F.min_by("doc_id", F.xxhash64("doc_id", "key"))
         shared = places.groupBy("key").agg(centre.alias("centre"), F.count("*").alias("members")).where("members > 1")
         sets = leaders.select("doc_id", "set")
         members = self.written(places.join(shared, "key"), "members")
