@@ -47,7 +47,7 @@ def clean_description(col) -> Column:
 
     Entities and the text inside script tags are left as they are.
     """
-    no_tags = F.regexp_replace(nz(col), r"<[^>]+>", " ")
+    no_tags = F.regexp_replace(nz(col), r"<[^>]*>", " ")
     return F.trim(collapse_ws(no_tags))
 
 

@@ -17,6 +17,7 @@ def test_clean_description_keeps_entities(spark):
     assert one(spark, T.clean_description("v"), "<p>A&amp;B</p>  <b>C</b>") == "A&amp;B C"
     assert one(spark, T.clean_description("v"), None) == ""
     assert one(spark, T.clean_description("v"), "a  b\n<br/>c ") == "a b c"
+    assert one(spark, T.clean_description("v"), "a<>b") == "a b"
 
 
 def test_posted_dates(spark):

@@ -84,7 +84,7 @@ def loop_normalize(raw):
         return default
 
     desc = _text(first(item.get("description"), item.get("jobDescription"), default="")) or ""
-    desc = re.sub(WS, " ", re.sub(r"<[^>]+>", " ", desc)).strip(" ")
+    desc = re.sub(WS, " ", re.sub(r"<[^>]*>", " ", desc)).strip(" ")
     return dict(
         title=_text(first(item.get("title"), item.get("jobTitle"), default="")),
         company=_text(first(sub("company", "display_name"), item.get("employerName"), default="Unknown")),
