@@ -9,7 +9,6 @@ equal token count and nearly equal attention cost.
 
 from __future__ import annotations
 
-import json
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -17,12 +16,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
-from jobsift.llm.byte_bpe import SPLIT_PATTERN, byte_characters
-from jobsift.llm.chunks import read, text_rows, tokenizer_file
+from jobsift.llm.chunks import ChunkMemo, read, text_rows, tokenizer_file
 
 CONTEXTS = (256, 512, 1024)
 #: Pieces that a task holds before it packs them.
@@ -39,17 +37,35 @@ SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 @cache
-def encoder(tokenizer_file: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer that a JSON file describes; special tokens are ordinary text."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        described = json.load(file)
-    special = {token["content"] for token in described["added_tokens"]}
-    byte_of = {character: b for b, character in enumerate(byte_characters())}
-    ranks = {
-        bytes(byte_of[c] for c in token): rank
-        for token, rank in described["model"]["vocab"].items() if token not in special
-    }
-    return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def encoder(tokenizer_file: str) -> ChunkMemo:
+    """Encodes texts to four bytes for each id by the byte-level tokenizer of a JSON file.
+
+    A special token's name within a text is ordinary text: a document can't end itself. Chunks that
+    begin with a separator are encoded joined, which is faster, and cut apart again by
+    the number of bytes that each token stands for.
+    """
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, rank in tokenizer.get_vocab().items():
+        widths[rank] = len(token)  # one character for each byte
+
+    def encode_chunks(chunks: list[str]) -> list[bytes]:
+        if not chunks:
+            return []
+        joined: list[list[str]] = []
+        for chunk in chunks:
+            if joined and chunk[0] in " \n":
+                joined[-1].append(chunk)
+            else:
+                joined.append([chunk])
+        ids = np.concatenate([np.array(tokenizer.encode("".join(j), add_special_tokens=False).ids, "<u4") for j in joined])
+        ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
+        cuts = [0, *(4 * np.searchsorted(np.cumsum(widths[ids]), ends, side="right")).tolist()]
+        held = ids.tobytes()
+        return [held[start:end] for start, end in zip(cuts, cuts[1:])]
+
+    return ChunkMemo(encode_chunks)
 
 
 class TierPacker:
@@ -128,11 +144,12 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, separator: int = 0
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file).encode_ordinary
+        encode, end = encoder(tokenizer_file).encode, np.array([separator], "<u4").tobytes()
         packer = TierPacker(contexts, TaskContext.get().partitionId() << 33)
         for batch in text_rows(batches):
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                packer.add(doc_id, np.array([*encode(text or ""), separator], "<u4").tobytes())
+            doc_ids, texts = (column.to_pylist() for column in batch.columns)
+            for doc_id, ids in zip(doc_ids, encode([text or "" for text in texts])):
+                packer.add(doc_id, b"".join([*ids, end]))
             if len(packer.pool) >= POOL:
                 packer.pack()
             yield packer.taken()

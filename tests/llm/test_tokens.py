@@ -119,7 +119,24 @@ def test_packing_fills_every_window_but_one_of_each_task(spark, monkeypatch):
     assert max(steps.values()) <= packing.STEP_TOKENS
 
 
-def test_special_tokens_in_a_text_are_text():
+def packed_ids(texts):
+    return [np.frombuffer(b"".join(ids), "<u4").tolist() for ids in packing.encoder(JSON).encode(texts)]
+
+
+def test_special_tokens_in_a_text_are_text(reference):
     text = "end <|endoftext|> end"
-    assert packing.encoder(JSON).encode_ordinary(text) == packing.encoder(JSON).encode(text, disallowed_special=())
-    assert os.path.exists(JSON) and 50256 not in packing.encoder(JSON).encode_ordinary(text)
+    assert packed_ids([text]) == [reference.encode(text, disallowed_special=())]
+    assert os.path.exists(JSON) and 50256 not in packed_ids([text])[0]
+
+
+@settings(max_examples=300, deadline=None)
+@given(TEXTS)
+def test_packed_ids_equal_the_tokenizers_library(texts):
+    tokenizer = tokenizers.Tokenizer.from_file(JSON)
+    assert packed_ids(texts) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_packing_long_runs_of_white_space(spark):
+    texts = ["a" + c * 1_200_000 + "b" for c in " \n"]
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert_packed(packing.pack_documents(documents, JSON).collect(), documents.collect())
