@@ -3,13 +3,14 @@
 The tree is built on a bounded sample; every vector goes to a leaf. A query opens the tree's nodes
 best first, by the inner product with their centres, and visits the leaves in that order. How many
 leaves each query visits is widened until the neighbours of a few test queries, which are compared
-with every vector, are found to the wanted share.
+with every vector, are found to the wanted share. A query whose leaves hold too few vectors for a
+whole list visits more.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -70,14 +71,15 @@ class Tree:
                 todo += [(child, own[nearest == i]) for i, child in enumerate(self.children[node])]
         return leaves
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first leaves that a best-first search reaches."""
-        products, found = self.centres @ query, []
+    def visits(self, query: np.ndarray, leaves: int, sizes: Mapping[int, int] = {}, least: int = 0) -> list[int]:
+        """The first leaves that a best-first search reaches, and further ones until they hold ``least`` vectors."""
+        products, found, held = self.centres @ query, [], 0
         heap = [(0.0, 0)]
-        while heap and len(found) < most:
+        while heap and (len(found) < leaves or held < least):
             _, node = heapq.heappop(heap)
             if not self.children[node]:
                 found.append(node)
+                held += sizes.get(node, 0)
             for child in self.children[node]:
                 heapq.heappush(heap, (-products[child], child))
         return found
@@ -136,11 +138,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     distinct_queries = written(asked.groupBy("same", "vector").agg(F.min("vec_id").alias("query")), "queries")
     tests = distinct_queries.orderBy(F.xxhash64("query")).limit(TEST_QUERIES).toPandas()
     visits = calibrated(tree, index, tests, k, recall)
+    sizes = {row.leaf: row["count"] for row in index.groupBy("leaf").count().collect()}
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                batch["leaf"] = [tree.visits(np.array(v, np.float64), visits) for v in batch.vector]
+                batch["leaf"] = [tree.visits(np.array(v, np.float64), visits, sizes, k + 1) for v in batch.vector]
                 yield batch[["query", "vector", "leaf"]].explode("leaf").astype({"leaf": "int64"})
 
     def compare(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
