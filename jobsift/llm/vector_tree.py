@@ -25,8 +25,8 @@ from jobsift.session import new_run_folder
 SAMPLE, TEST_QUERIES = 20_000, 200
 BRANCHES, LEAF = 16, 200
 RECALL = 0.95
-#: Vectors of one leaf that a task compares at a time.
-BLOCK = 4096
+#: Vectors of one leaf and queries that visit it, as many as a task compares at a time.
+BLOCK, QUERY_BLOCK = 4096, 16_384
 
 
 class Tree:
@@ -143,8 +143,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                batch["leaf"] = [tree.visits(np.array(v, np.float64), visits, sizes, k + 1) for v in batch.vector]
-                yield batch[["query", "vector", "leaf"]].explode("leaf").astype({"leaf": "int64"})
+                batch["leaves"] = [tree.visits(np.array(v, np.float64), visits, sizes, k + 1) for v in batch.vector]
+                yield batch[["query", "vector", "leaves"]]
 
     def compare(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple] = []
@@ -158,14 +158,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
         columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
         return pd.DataFrame(dict(zip(("query", "vec_id", "score"), columns)))
 
-    # A leaf with many vectors is compared in blocks, each by a task of its own.
-    blocks = index.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocked = index.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    routed = distinct_queries.select("query", "vector").mapInPandas(route, "query long, vector array<float>, leaf long")
-    routed = routed.join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    found = blocked.select("leaf", "block", "vec_id", "vector").groupBy("leaf", "block").cogroup(
-        routed.select("leaf", "block", "query", "vector").groupBy("leaf", "block")
-    ).applyInPandas(compare, "query long, vec_id long, score double")
+    routes = distinct_queries.select("query", "vector").mapInPandas(route, "query long, vector array<float>, leaves array<long>")
+    routed = written(routes, "routes").select("query", "vector", F.explode("leaves").alias("leaf"))
+    own, asking = (side.groupBy("leaf", "block", "query_block") for side in in_blocks(index, routed))
+    found = own.cogroup(asking).applyInPandas(compare, "query long, vec_id long, score double")
     near = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("place", F.row_number().over(near)).where(F.col("place") <= k + 1)
 
@@ -180,6 +176,18 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     )
 
 
+def in_blocks(index: DataFrame, routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each leaf's vectors and queries in groups of bounded size, where every vector meets every query once."""
+    blocks = lambda rows, size, name: rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    sizes = blocks(index, BLOCK, "blocks").join(blocks(routed, QUERY_BLOCK, "query_blocks"), "leaf")
+    one = lambda key, n: F.pmod(F.xxhash64(key), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    return (
+        index.join(sizes, "leaf").select("leaf", one("vec_id", "blocks").alias("block"), each("query_blocks").alias("query_block"), "vec_id", "vector"),
+        routed.join(sizes, "leaf").select("leaf", each("blocks").alias("block"), one("query", "query_blocks").alias("query_block"), "query", "vector"),
+    )
+
+
 def calibrated(tree: Tree, index: DataFrame, tests: pd.DataFrame, k: int, recall: float) -> int:
     """How many leaves to visit so that the test queries find the wanted share of their neighbours."""
     if not len(tests):
