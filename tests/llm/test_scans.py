@@ -35,6 +35,30 @@ def test_templates_take_optional_and_replaceable_regions_only():
     assert labels("Released under the terms of the MIT License.")[5] == "mit"
 
 
+def test_licenses_are_told_apart_by_their_whole_wording():
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    rest = license_scan.ISC_DISCLAIMER.replace("[[the]]", "The").replace("[[disclaim]]", "").replace("{{20}}", "the author")
+    rest = rest.replace("[[disclaims]]", "disclaims")
+    assert labels(f"{grant}. {rest}")[5:] == ("0bsd", 1.0)
+    assert labels(f"{grant}, provided that the above copyright notice and this permission notice appear in all copies. {rest}")[5] == "isc"
+    mit = next(t for _, t in license_scan.TEMPLATES if t.startswith("permission is hereby granted free of charge to any person obtaining a copy of this"))
+    mit = mit.replace("[[including the next paragraph]]", "").replace("{{20}}", "the authors").replace("the software to deal", "(the “Software”), to deal")
+    assert labels(mit)[5] == "mit" and labels(mit.replace("without restriction", "for private use"))[5:] == ("", 0.0)
+
+
+def test_notices_of_long_licenses():
+    for notice, label in [
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+        ("Licensed under the GNU General Public License, version 2", "gpl,gpl-2.0"),
+        ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+         "version 2.1 of the License, or (at your option) any later version.", "gpl,lgpl-2.1-or-later"),
+    ]:
+        assert labels(notice)[5:] == (label, 1.0)
+    whole = dict(license_scan.whole_texts())
+    assert labels(whole["mpl-2.0"], phrases={})[5] == "mpl-2.0"
+    assert labels(whole["mpl-2.0"].replace("royalty", "fee"), phrases={})[5] == ""
+
+
 def test_every_row_gets_its_licenses(odd_documents, no_documents):
     rows = license_scan.scan_licenses(odd_documents).collect()
     assert len(rows) == odd_documents.count() and all(r.labels == "" for r in rows)
