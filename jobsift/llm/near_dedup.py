@@ -6,12 +6,14 @@ estimates the similarity. Estimated pairs are confirmed on the full sets.
 
 Documents with equal sets form a class that one document stands for. In each bucket of a band all
 members are first compared with one of them, which joins large groups of copies without comparing
-all pairs; only members that are still apart are then compared with each other.
+all pairs. Members that are still apart are then compared if they also share one of their rarest
+shingles, as two similar sets must; a passage that many unlike texts hold makes no pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,7 @@ SIMILARITY = 75  # percent
 BANDS, ROWS = 32, 4
 #: Estimates spread by 0.046 around a similarity of 0.75; pairs this far below it are dropped.
 LEAST_ESTIMATE = 0.5
-#: Crowded buckets are compared by longer signatures, one bit each of more minima: these estimates spread by 0.015.
-LONG, LEAST_LONG_ESTIMATE = 2048, 0.68
-#: Half of such a signature spreads by 0.021.
-LEAST_HALF_ESTIMATE = 0.65
 MIX = np.random.default_rng(7).integers(1, 2**63, (4, BANDS * ROWS), np.uint64) << np.uint64(1) | np.uint64(1)
-LONG_MIX = np.random.default_rng(8).integers(1, 2**63, (3, LONG), np.uint64) << np.uint64(1) | np.uint64(1)
 
 
 def shingles(text: bytes, size: int = WORDS) -> np.ndarray:
@@ -55,16 +52,11 @@ def minima(found: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.ndar
     return least
 
 
-def packed(least: np.ndarray, factors: np.ndarray, bits: int) -> np.ndarray:
-    """So many bits of every minimum, packed into 64-bit numbers."""
-    kept = (least * factors >> np.uint64(64 - bits)).reshape(-1, 64 // bits) << np.arange(0, 64, bits, dtype=np.uint64)
-    return np.bitwise_or.reduce(kept, axis=1).view(np.int64)
-
-
 def signature(least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each band, and the packed bits."""
+    """A key for each band, and two bits of every minimum, packed into 64-bit numbers."""
     keys = (least.reshape(BANDS, ROWS) * MIX[0, :ROWS]).sum(axis=1, dtype=np.uint64) * MIX[1, :BANDS]
-    return keys.view(np.int64), packed(least, MIX[1], 2)
+    bits = (least * MIX[1] >> np.uint64(62)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
+    return keys.view(np.int64), np.bitwise_or.reduce(bits, axis=1).view(np.int64)
 
 
 def sketches(documents: DataFrame) -> DataFrame:
@@ -103,18 +95,6 @@ def estimate(a: Column, b: Column) -> Column:
     return (same - 0.25) / 0.75
 
 
-def alike(a: Column, b: Column) -> Column:
-    """Whether long signatures, where half of the bits agree by chance, allow the wanted similarity.
-
-    The first half of the bits rules out most pairs in generated code, which stays short enough to
-    be compiled; only the others are compared in full.
-    """
-    apart = lambda x, y: F.bit_count(x.bitwiseXOR(y))
-    half = sum(apart(F.get(a, F.lit(i)), F.get(b, F.lit(i))) for i in range(LONG // 128))
-    full = F.aggregate(F.zip_with(a, b, apart), F.lit(0), lambda held, n: held + n)
-    return (half <= int((1 - LEAST_HALF_ESTIMATE) * LONG / 4)) & (full <= int((1 - LEAST_LONG_ESTIMATE) * LONG / 2))
-
-
 def sizes_allow(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
@@ -131,22 +111,24 @@ class Run:
         rows.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def numbers(self, wanted: DataFrame, of: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
-        """``doc_id, numbers``: what ``of`` makes of the full set of each wanted document."""
+    def shingle_sets(self, wanted: DataFrame) -> DataFrame:
+        """``doc_id, shingles``: the full set of each wanted document.
+
+        The texts are joined by a sort at every size, so that what is moved grows as they do.
+        """
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_rows(batches):
-                found = [of(shingles(text or b"")) for text in batch.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "numbers"])
+                found = [shingles(text or b"").view(np.int64) for text in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
         texts = self.documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-        return self.written(texts.join(wanted, "doc_id", "left_semi").mapInArrow(compute, "doc_id long, numbers array<long>"), name)
+        return self.written(texts.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
+            compute, "doc_id long, shingles array<long>"), "sets")
 
-    def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
+    def confirmed(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
         """Those pairs ``a, b`` whose full sets are similar enough."""
-        pairs = self.written(pairs.distinct(), f"{name}-pairs")
-        sets_of = self.numbers(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), lambda found: found.view(np.int64), f"{name}-sets")
-        both = pairs.join(sets_of.toDF("a", "of_a"), "a").join(sets_of.toDF("b", "of_b"), "b")
+        both = pairs.select("a", "b").distinct().join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         return self.written(both.where(
             100 * shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), name)
@@ -158,7 +140,7 @@ class Run:
         until every id is tied to one other that is tied to no smaller one.
         """
         edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        for n in range(100):
+        for n in count():
             ends = edges.select(F.explode(F.array(
                 F.struct(F.col("a").alias("id"), F.lit(1).alias("up")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("end"))
             tied = ends.groupBy("end.id").agg(F.sum("end.up").alias("up"), F.count("*").alias("all"))
@@ -173,6 +155,49 @@ class Run:
             edges = self.written(small.select("e.a", "e.b").where("a > b").distinct(), f"{name}-{n}")
         return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
 
+    def joined_further(self, joined: DataFrame, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        """The components after confirming those pairs ``a, b`` that lie in different ones."""
+        of = lambda end: F.coalesce(f"of_{end}", end)
+        apart = pairs.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left").where(of("a") != of("b"))
+        more = self.confirmed(apart, sets, f"{name}-confirmed")
+        return joined if more.isEmpty() else self.components(joined.toDF("a", "b").unionByName(more), name)
+
+    def rare_pairs(self, members: DataFrame, joined: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
+        """Pairs ``a, b`` of different components that share a bucket's crowd and a rare shingle.
+
+        Each set is ordered from its rarest shingle to its most frequent. Of two sets similar
+        enough, the smaller one's first seventh and the larger one's first quarter (and one more
+        each) have a shingle in common, and after the first such shingle both have enough left.
+        """
+        rest = members.where("members > 2").select("key", "doc_id").join(joined, "doc_id", "left").select(
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        several = rest.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first != last")
+        rest = self.written(rest.join(several, "key", "left_semi").select("doc_id", "component").distinct(), "rest")
+        held = self.written(sets.join(rest, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle")), "held")
+        often = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+        # A shingle that one set alone holds comes before all others, so only their number counts.
+        ordered = held.join(often, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("own"))
+        n, place = F.col("set.n"), F.col("set.n") - F.size("own") + F.col("at")
+        first = ordered.join(rest, "doc_id").join(marks, "doc_id").select(
+            "doc_id", "component", "set", "own", F.posexplode("own").alias("at", "shingle")
+        ).select("doc_id", "component", "set", place.alias("place"), "shingle.shingle", (place <= n - F.ceil(6 * n / 7)).alias("early")
+        ).where(place <= n - F.ceil(SIMILARITY * n / 100))
+        first = self.written(first, "first")
+        # The largest component that holds a shingle is compared with the others, not with itself.
+        main = first.groupBy("shingle", "component").count().groupBy("shingle").agg(
+            F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+        first = first.join(main.select("shingle", "main"), "shingle")
+        x, y = first.where("component != main").alias("x"), first.alias("y")
+        x_n, y_n = F.col("x.set.n"), F.col("y.set.n")
+        x_smaller = F.struct(x_n, "x.doc_id") < F.struct(y_n, "y.doc_id")
+        return x.join(y, (
+            (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+            & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
+            & F.when(x_smaller, F.col("x.early")).otherwise(F.col("y.early")) & sizes_allow(x_n, y_n)
+            & ((100 + SIMILARITY) * F.least(x_n - F.col("x.place"), y_n - F.col("y.place")) >= SIMILARITY * (x_n + y_n))
+            & (estimate(F.col("x.set.bits"), F.col("y.set.bits")) >= LEAST_ESTIMATE)
+        )).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+
     def find(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` of every row."""
         drawn = self.written(sketches(self.documents), "sketches")
@@ -184,32 +209,21 @@ class Run:
         places = leaders.select("doc_id", F.explode("keys").alias("key"))
         centre = F.min_by("doc_id", F.xxhash64("doc_id", "key"))
         shared = places.groupBy("key").agg(centre.alias("centre"), F.count("*").alias("members")).where("members > 1")
-        sets = leaders.select("doc_id", "set")
         members = self.written(places.join(shared, "key"), "members")
-        stars = members.where("doc_id != centre").select("doc_id", "centre").distinct().join(sets, "doc_id").join(
-            sets.toDF("centre", "other"), "centre")
-        near = self.confirmed(stars.where(
-            sizes_allow(F.col("set.n"), F.col("other.n")) & (estimate(F.col("set.bits"), F.col("other.bits")) >= LEAST_ESTIMATE)
-        ).select(
-            F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")), "stars")
-
-        # Members of a bucket that the stars have not joined yet.
-        joined = self.components(near, "joined")
-        rest = members.where("members > 2").select("key", "doc_id").join(joined, "doc_id", "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        several = rest.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first != last")
-        rest = self.written(rest.join(several, "key", "left_semi"), "rest")
-        signatures = self.numbers(
-            rest.select("doc_id"), lambda found: packed(minima(found, *LONG_MIX[:2]), LONG_MIX[2], 1), "signatures")
-        rest = rest.join(sets.select("doc_id", "set.n").distinct(), "doc_id").join(signatures.distinct(), "doc_id")
-        apart = rest.alias("x").join(rest.alias("y"), (
-            (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-            & (F.col("x.component") != F.col("y.component")) & sizes_allow(F.col("x.n"), F.col("y.n"))
-            & alike(F.col("x.numbers"), F.col("y.numbers"))))
-        more = self.confirmed(apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "others")
-
-        ties = joined.toDF("a", "b").unionByName(more).distinct()
-        reached = joined if more.isEmpty() else self.components(ties, "components")
+        marks = leaders.select("doc_id", "set")
+        sets = self.shingle_sets(members.select("doc_id").distinct())
+
+        stars = members.where("doc_id != centre").select("doc_id", "centre").distinct().join(marks, "doc_id").join(
+            marks.toDF("centre", "other"), "centre").withColumn("estimate", estimate(F.col("set.bits"), F.col("other.bits")))
+        stars = self.written(stars.where(
+            sizes_allow(F.col("set.n"), F.col("other.n")) & (F.col("estimate") >= LEAST_ESTIMATE)
+        ).select("doc_id", "centre", "estimate"), "stars")
+        # Most groups are joined by each member's likeliest pair, which leaves few others to confirm.
+        likeliest = stars.groupBy("doc_id").agg(F.max_by("centre", F.struct("estimate", "centre")).alias("centre"))
+        joined = self.components(self.confirmed(likeliest.toDF("a", "b"), sets, "likeliest"), "joined")
+        joined = self.joined_further(joined, stars.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")), sets, "stars")
+        reached = self.joined_further(joined, self.rare_pairs(members, joined, marks, sets), sets, "others")
+
         leaders_of = classes.join(reached, "doc_id", "left").select(
             "high", "low", F.coalesce("component", "doc_id").alias("component"))
         return drawn.select("doc_id", "n_shingles", "high", "low").join(leaders_of, ["high", "low"], "left").select(
