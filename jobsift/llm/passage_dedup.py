@@ -26,9 +26,9 @@ from jobsift.session import new_run_folder
 LENGTH, BLOCK = 100, 25
 ANCHOR = 32
 #: Bytes handled at once. A longer text is handled in pieces.
-PIECE = 1 << 22
+PIECE = 1 << 19
 #: Bytes of stretches in a shard, and in all the shards that are merged together.
-SHARD, MERGED = 1 << 18, 1 << 20
+SHARD, MERGED = 1 << 18, 1 << 19
 #: Around an anchor with more stretches than this, each string is compared on its own.
 CROWD = 20_000
 PLACE = np.uint64(2**23 - 1)  # low bits that hold a place within a piece
@@ -64,10 +64,9 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     anchors = (least[whole] & PLACE).astype(np.int64)
     first = np.flatnonzero(np.append(True, (np.diff(anchors) != 0) | (np.diff(whole) != 1)))
     start, windows = whole[first], np.diff(np.append(first, len(whole)))
-    wide, end = window_hashes(data, 64), start + windows + LENGTH - 1
-    kind = windows.astype(np.uint64)
-    for at in (start, start + LENGTH - 64, end - LENGTH, end - 64):  # these cover a stretch
-        kind = kind * np.uint64(0xBF58476D1CE4E5B9) + wide[at]
+    kind, end = windows.astype(np.uint64), start + windows + LENGTH - 1
+    for at in (0, 32, 64, LENGTH - ANCHOR):  # from both ends these cover a stretch
+        kind = (kind * np.uint64(0xBF58476D1CE4E5B9) + hashes[start + at]) * np.uint64(0x94D049BB133111EB) + hashes[end - ANCHOR - at]
     return start, windows, hashes[anchors[first]].view(np.int64), kind.view(np.int64)
 
 
@@ -111,6 +110,12 @@ def anchored_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             [pa.array(key), pa.array(kind, mask=copy), *map(pa.array, (doc_id, start, windows))], ["key", "kind", "doc_id", "start", "windows"])
 
 
+def in_order(names: np.ndarray) -> np.ndarray:
+    """Places by their names, numbers below 2^42, and then as they stand."""
+    bits = len(names).bit_length()
+    return np.sort(names << bits | np.arange(len(names))) & (1 << bits) - 1
+
+
 @dataclass
 class Transform:
     """Suffixes in the order of their first blocks: the block before each (0: none), which string
@@ -131,12 +136,12 @@ class Transform:
         left = np.repeat(sizes, sizes) - 1 - place
         blocks = np.where(left >= BLOCK, window_hashes(data, BLOCK)[: len(place)] | np.uint64(1), 0)
         before = np.where(place >= BLOCK, np.append(np.zeros(BLOCK, np.uint64), blocks)[: len(place)], 0)
-        _, named = np.unique(blocks, return_inverse=True)
-        ranks = np.zeros(len(place) + BLOCK, np.int64)
-        for _ in range(LENGTH // BLOCK):
-            following = np.where(left >= BLOCK, ranks[BLOCK:], 0)
-            _, ranks[: len(place)] = np.unique(named * len(ranks) + following, return_inverse=True)
-        order = np.argsort(ranks[: len(place)], kind="stable")
+        _, ranks = np.unique(np.append(blocks, np.zeros(LENGTH, np.uint64)), return_inverse=True)
+        for size in (BLOCK, 2 * BLOCK):  # ranks by so many bytes make ranks by twice as many
+            pairs = ranks[: len(place)] * len(ranks) + np.where(left >= size, ranks[size:][: len(place)], 0)
+            order = np.argsort(pairs)
+            new = np.append(False, np.diff(pairs[order]) != 0)
+            ranks[order] = np.cumsum(new)
         strings = np.where(left >= LENGTH, np.repeat(numbers, sizes) + place, -1)
         return cls(before[order], strings[order], ranks[order], BLOCK * len(texts))
 
@@ -151,9 +156,11 @@ class Transform:
             both[~from_other], both[from_other] = a, b
             return both
 
+        _, names = np.unique(np.append(self.before, other.before), return_inverse=True)
+        of_self, of_other = np.split(names, [len(self.before)])
         for _ in range(LENGTH // BLOCK):
-            before = woven(self.before, other.before)
-            order = np.argsort(before, kind="stable")[len(ends) :]  # as many suffixes have no block before them as have none left
+            before = woven(of_self, of_other)
+            order = in_order(before)[len(ends) :]  # as many suffixes have no block before them as have none left
             before, groups = before[order], groups[order]
             new = np.append(True, (before[1:] != before[:-1]) | (groups[1:] != groups[:-1]))[: len(order)]
             groups = np.append(np.zeros(len(ends), np.int64), np.cumsum(new))
@@ -221,10 +228,14 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     texts = documents.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    around, earlier = Window.partitionBy("key"), Window.partitionBy("key", "kind").orderBy("doc_id", "start")
+    around = Window.partitionBy("key").orderBy("kind", "doc_id", "start")
+    whole = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = lambda name: F.lag(name).over(around)
     found = texts.mapInArrow(anchored_stretches, "key long, kind long, doc_id long, start long, windows long").select(
-        "*", (F.min("kind").over(around) != F.max("kind").over(around)).alias("differ"), (F.count("*").over(around) > CROWD).alias("crowded"),
-    ).withColumn("copy", F.col("kind").isNull() | (F.rank().over(earlier) > 1))
+        "*", (F.min("kind").over(whole) != F.max("kind").over(whole)).alias("differ"), (F.count("*").over(whole) > CROWD).alias("crowded"),
+        F.coalesce(last("kind") == F.col("kind"), F.col("kind").isNull()).alias("copy"),
+        F.coalesce((last("kind") == F.col("kind")) & (last("doc_id") == F.col("doc_id")) & (last("start") == F.col("start")), F.lit(False)).alias("again"),
+    ).where("not again")  # rows that repeat an id
     found = written(found.where("copy or differ"), "stretches")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
