@@ -116,8 +116,6 @@ TEMPLATES = (
     ("cc-by-4.0", "licensed under [[a]] [[the]] creative commons attribution 4 0 [[international]] license"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
     ("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
-    ("proprietary", "copyright [[c]] {{12}} all rights reserved"),
-    ("proprietary", "all rights reserved"),
     *whole_texts(),
 )
 
@@ -195,9 +193,10 @@ def scan_text(text: bytes, phrases: dict[str, str], templates: tuple[tuple[str,
     places, labels = [], set()
     for phrase, label in phrases.items():
         wanted = b" %s " % phrase.encode()
-        at = joined.find(wanted)
+        at, seen, before = joined.find(wanted), 0, 0
         while at >= 0:
-            places.append(joined.count(b" ", 0, at))
+            before, seen = before + joined.count(b" ", seen, at), at
+            places.append(before)
             labels.add(label)
             at = joined.find(wanted, at + 1)
     if TYPED_QUOTES.search(text):
