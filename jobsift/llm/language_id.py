@@ -22,8 +22,6 @@ from jobsift.llm.chunks import read, text_rows
 PROFILE = 400
 #: About so many labelled documents of each language are read to learn its profile.
 TRAINING_DOCUMENTS = 1000
-#: Profiles are kept for the languages with most documents.
-LANGUAGES = 1000
 UNDETERMINED = "und"
 
 
@@ -57,10 +55,10 @@ def language_profiles(documents: DataFrame, size: int = PROFILE, per_language: i
     """``lang, gram, rank`` from a bounded sample of the documents that have a language and a text.
 
     A document is drawn by the hash of its id, with a share that gives each language about
-    ``per_language`` of them. Only the ``LANGUAGES`` with most documents get a profile.
+    ``per_language`` of them.
     """
     labelled = documents.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return documents.sparkSession.createDataFrame([], "lang string, gram long, rank int")
     shares = F.create_map(*(F.lit(v) for row in sizes for v in (row.lang, min(1.0, per_language / row["count"]))))
