@@ -3,7 +3,8 @@
 Records are ordered by a key that keeps equal texts together. A sample in which every record's
 chance follows its size proposes the places to cut; the exact size below each place is then
 summed over all records. Where a shard would still be off its target, the range that holds the
-target is overfull and is sampled anew, at last within one group of equal texts.
+target is overfull and is sampled anew. Only a group of equal texts that is too large by itself
+is cut.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from jobsift.session import checkpointed
 
 #: Splitters measured in one pass over the records.
 SPLITTERS = 255
+#: Most passes; each narrows the ranges down to about a hundredth.
+PASSES = 12
 #: Keys drawn in one pass, on average.
 SAMPLE = 8192
 #: A boundary may be off its target by this share of a shard's size.
@@ -31,7 +34,8 @@ def boundary_keys(records: DataFrame, shards: int) -> list[int]:
     below = {ENDS[0]: 0, ENDS[1]: total}  # exact size of all records with a smaller key
     targets = [total * n / shards for n in range(1, shards)]
     nearest = lambda target: min(below, key=lambda key: (abs(below[key] - target), key))
-    for whole_groups in (True, True, False, False, False):
+    step = 1 << COPY_BITS  # keys of one group of equal texts
+    for _ in range(PASSES):
         open_ranges = {
             (max(k for k in below if below[k] <= target), min(k for k in below if below[k] > target))
             for target in targets if abs(below[nearest(target)] - target) > TOLERANCE * total / shards
@@ -43,11 +47,18 @@ def boundary_keys(records: DataFrame, shards: int) -> list[int]:
             inside |= (F.col("key") >= low) & (F.col("key") < high)
         weight = sum(below[high] - below[low] for low, high in open_ranges)
         drawn = records.where(inside).where(F.rand(len(below)) < F.col("size") * (SAMPLE / weight))
-        mask = ~((1 << COPY_BITS) - 1) if whole_groups else -1
-        keys = sorted(row.key & mask for row in drawn.select("key").collect())
-        splitters = sorted({keys[len(keys) * n // (SPLITTERS + 1)] for n in range(1, SPLITTERS + 1)} | below.keys()) if keys else []
+        keys = sorted(row.key for row in drawn.select("key").collect())
+        if not keys:
+            continue
+        splitters = set(below)
+        for key in {keys[len(keys) * n // (SPLITTERS + 1)] for n in range(1, SPLITTERS + 1)}:
+            if any(low <= key < high <= low + step for low, high in open_ranges):
+                splitters.add(key)  # the range is one group, too large to stay whole
+            else:
+                splitters |= {key & -step, min((key & -step) + step, ENDS[1])}
+        splitters = sorted(splitters)
         place = F.size(F.filter(F.lit(splitters), lambda splitter: splitter <= F.col("key")))
-        sizes = dict(records.groupBy(place.alias("place")).agg(F.sum("size")).collect()) if keys else {}
+        sizes = dict(records.groupBy(place.alias("place")).agg(F.sum("size")).collect())
         held = 0
         for n, splitter in enumerate(splitters):
             held += sizes.get(n, 0)
