@@ -27,6 +27,8 @@ CONTEXTS = (256, 512, 1024)
 POOL = 4096
 #: Tokens in one training step of one worker.
 STEP_TOKENS = 8192
+#: Windows that one document fills are dealt to steps once there are enough for so many.
+WHOLE_STEPS = 8
 COLUMNS = {
     "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
     "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64(), "context": pa.int32(),
@@ -74,14 +76,18 @@ class TierPacker:
     def __init__(self, contexts: tuple[int, ...], first_id: int):
         self.contexts = sorted(contexts)
         self.pool: list[tuple] = []  # by length
+        self.whole: list[list[tuple]] = []  # windows that one document fills
         self.next_sequence = self.next_step = first_id
         self.rows: list[tuple] = []
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         total, full = len(ids) // 4, self.contexts[-1]
         whole = total - total % full
-        windows = [[(full, doc_id, at, ids[4 * at : 4 * (at + full)], total)] for at in range(0, whole, full)]
-        self.emit(full, windows)
+        for at in range(0, whole, full):
+            self.whole.append([(full, doc_id, at, ids[4 * at : 4 * (at + full)], total)])
+            if len(self.whole) * full >= WHOLE_STEPS * STEP_TOKENS:
+                self.emit(full, self.whole)
+                self.whole = []
         if whole < total:
             self.put((total - whole, doc_id, whole, ids[4 * whole :], total))
 
@@ -106,6 +112,8 @@ class TierPacker:
         held = sum(piece[0] for piece in self.pool)
         for below, context in reversed([*zip([0, *self.contexts], self.contexts)]):
             windows = []
+            if context == self.contexts[-1]:
+                windows, self.whole = self.whole, []
             while held >= context and self.pool[-1][0] > below:
                 windows.append(self.fill(context))
                 held -= context
