@@ -15,15 +15,17 @@ class ChunkMemo:
     A text is cut before every space and line feed that stands between two visible characters.
     Tokenizers that never join such a separator to the word before it give the same result for
     the chunks as for the whole text. A text with any other run of white space is encoded at
-    once. The memo is emptied before it would hold more than ``limit`` words, which bounds its
-    memory. With ``leading_space`` every text is encoded as if a space came before it.
+    once. The memo is emptied before it would hold more than ``limit`` words, and words of over
+    ``longest`` characters leave it with their batch, which bounds its memory. With ``leading_space`` every text is encoded as if a space came before it.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable], limit: int = 500_000, leading_space: bool = False):
+    def __init__(self, encode_many: Callable[[list[str]], Iterable], limit: int = 500_000, longest: int = 60, leading_space: bool = False):
         self.encode_many = encode_many
         self.limit = limit
         self.prefix, self.start = (" ", "") if leading_space else ("", "\0")
+        self.longest = longest
         self.known: dict[str, object] = {}
+        self.passing: list[str] = []
 
     @staticmethod
     def separable(chunk: str) -> bool:
@@ -36,6 +38,8 @@ class ChunkMemo:
 
     def encode(self, texts: list[str]) -> Iterator[list]:
         """For each text what its chunks are encoded to, in order; nothing for an empty text."""
+        for word in self.passing:
+            self.known.pop(word, None)
         cut = [[""] if "\0" in text else (self.start + text).replace("\n", " \n").split(" ") for text in texts]
         words = set().union(*cut)
         missing = words - self.known.keys()
@@ -43,6 +47,7 @@ class ChunkMemo:
             self.known.clear()
             missing = words
         new = [*filter(self.separable, missing)]
+        self.passing = [word for word in new if len(word) > self.longest]
         self.known.update(zip(new, self.encode_many([*map(self.source, new)])))
         for text, chunks in zip(texts, cut):
             try:
