@@ -104,6 +104,16 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return kept[np.lexsort((ids[kept], -scores[kept]))[:k]]
 
 
+def likely(scores: np.ndarray, k: int) -> np.ndarray:
+    """Places that may be among the k best.
+
+    A matrix product sums in an order of its own, so equal vectors can differ in the last digits.
+    """
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    return np.flatnonzero(scores >= np.partition(scores, -k)[-k] - 1e-9 * np.abs(scores).max())
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall: float = RECALL) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k nearest found for each row that ``queries`` selects.
 
@@ -152,9 +162,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
             vectors, ids = matrix(own.vector), own.vec_id.to_numpy()
             for at in range(0, len(asking), 1024):
                 part = asking.iloc[at : at + 1024]
-                for query, scores in zip(part["query"], matrix(part.vector) @ vectors.T):
-                    kept = best(scores, ids, k + 1)
-                    found.append((np.full(len(kept), query), ids[kept], scores[kept]))
+                asked = matrix(part.vector)
+                for query, vector, scores in zip(part["query"], asked, asked @ vectors.T):
+                    near = likely(scores, k + 1)
+                    exact = (vectors[near] * vector).sum(axis=1)
+                    kept = best(exact, ids[near], k + 1)
+                    found.append((np.full(len(kept), query), ids[near][kept], exact[kept]))
         columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
         return pd.DataFrame(dict(zip(("query", "vec_id", "score"), columns)))
 
