@@ -151,7 +151,7 @@ def test_bucketed_pairing_equals_broadcast(spark, monkeypatch, capsys):
     profiles = read_table(spark, folder, "profiles")
     cols = ["bronze_id", "profile_id", "role_score", "skills_match_score", "overall_score", "gated"]
     broadcast = sorted(map(tuple, S.score_pairs(postings, profiles, rules, AS_OF).select(*cols).collect()))
-    monkeypatch.setattr(S, "MAX_BROADCAST_PROFILES", 0)
+    monkeypatch.setattr(S, "MAX_BROADCAST_ENTRIES", 0)
     bucketed = S.score_pairs(postings, profiles, rules, AS_OF).select(*cols)
     bucketed.explain()
     assert "BroadcastNestedLoopJoin" not in capsys.readouterr().out
