@@ -2,8 +2,8 @@
 
 The lexicon is a small, fixed rules table (term lists with optional weights and alias
 targets). It is read once per job and turned into literal expressions, so the postings are
-scanned once with flat, code-generated tests instead of being joined to the terms. Its size
-is checked before it is brought to the driver.
+scanned once with flat, code-generated tests instead of being joined to the terms. Long lists
+become one test that runs over a literal array, so that the expression doesn't grow with them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.functions.term_index import stands_in
 from jobsift.functions.text import balanced_sum, whole_word_pattern
 
 
@@ -20,8 +21,8 @@ def _word_only(term: str) -> bool:
     """True for a term made only of letters, digits and underscores."""
     return term.replace("_", "a").isalnum()
 
-#: Upper bound on lexicon rows compiled into expressions; larger rule sets are refused.
-MAX_LEXICON_ROWS = 20_000
+#: Lists with more terms are tested in a loop over an array.
+LONG_LIST = 1_000
 
 
 @dataclass
@@ -34,9 +35,7 @@ class Lexicon:
 
     @classmethod
     def from_table(cls, lexicon: DataFrame) -> "Lexicon":
-        rows = lexicon.select("list_name", "term", "weight", "canonical").limit(MAX_LEXICON_ROWS + 1).collect()
-        if len(rows) > MAX_LEXICON_ROWS:
-            raise ValueError(f"lexicon has more than {MAX_LEXICON_ROWS} rows; refusing to compile it")
+        rows = lexicon.select("list_name", "term", "weight", "canonical").collect()
         def order(r):
             weight = r.weight if r.weight is not None else -(10**9)
             return (r.list_name or "", r.term or "", weight, r.canonical or "")
@@ -66,6 +65,8 @@ def any_found(text: Column, terms: list[str]) -> Column:
     """True when any term is a substring of ``text``."""
     if not terms:
         return F.lit(False)
+    if len(terms) > LONG_LIST:
+        return F.exists(F.lit(terms), lambda term: F.contains(text, term))
     cond = None
     for t in terms:
         c = text.contains(t)
@@ -75,11 +76,17 @@ def any_found(text: Column, terms: list[str]) -> Column:
 
 def count_found(text: Column, terms: list[str]) -> Column:
     """Number of terms (one per entry) that occur in ``text``."""
+    if len(terms) > LONG_LIST:
+        return F.size(F.filter(F.lit(terms), lambda term: F.contains(text, term)))
     return balanced_sum([F.when(text.contains(t), F.lit(1)).otherwise(F.lit(0)) for t in terms])
 
 
 def weight_found(text: Column, rows: list[tuple[str, int]]) -> Column:
     """Sum of the weights of the rows whose term occurs in ``text``."""
+    if len(rows) > LONG_LIST:
+        terms, weights = (F.lit([*column]) for column in zip(*rows))
+        return F.aggregate(F.arrays_zip(terms.alias("term"), weights.alias("weight")), F.lit(0), lambda held, row: (
+            held + F.when(F.contains(text, row["term"]), row["weight"]).otherwise(0)))
     return balanced_sum([F.when(text.contains(t), F.lit(w)).otherwise(F.lit(0)) for t, w in rows])
 
 
@@ -93,6 +100,8 @@ def found_terms(text: Column, terms: list[str], whole_word_max_len: int = 0) ->
     """
     if not terms:
         return F.array().cast("array<string>")
+    if len(terms) > LONG_LIST:
+        return F.filter(F.lit(terms), lambda term: F.coalesce(stands_in(text, term, whole_word_max_len), F.lit(False)))
     short_words = [t for t in terms if len(t) <= whole_word_max_len and _word_only(t)]
     hits = []
     for t in terms:

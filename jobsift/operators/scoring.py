@@ -41,7 +41,7 @@ class Rules:
     lex: Lexicon
     index: DataFrame
     profile_maps: DataFrame
-    scan_terms: list[str]
+    scan_terms: list[str] | DataFrame
     general: list[str]
     threshold: int = roles.DEFAULT_THRESHOLD
 

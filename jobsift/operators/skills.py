@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lexicon import Lexicon, found_terms
+from jobsift.functions.term_index import stands_in, with_indexed_terms
 from jobsift.functions.text import nz
 
 #: Weight of a skill by level, in tenths; any other level (or none) weighs 3.
@@ -21,8 +22,8 @@ LEVEL_TENTHS = {"expert": 10, "proficient": 7, "familiar": 4}
 OTHER_LEVEL_TENTHS = 3
 #: Terms up to this many characters must match as whole words.
 SHORT_TERM_LEN = 3
-#: Bound on the distinct index terms compiled into the scan expression.
-MAX_VOCABULARY = 20_000
+#: So many terms at most are compiled into one scan expression; more are found through an index.
+MAX_COMPILED_TERMS = 1_000
 
 _ENTRY = "struct<term:string,skill:string,level:string>"
 
@@ -92,8 +93,8 @@ def index_maps(index: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary(profile_skills: DataFrame, lex: Lexicon) -> tuple[list[str], list[str]]:
-    """(terms to scan for, general terms).
+def vocabulary(profile_skills: DataFrame, lex: Lexicon) -> tuple[list[str] | DataFrame, list[str]]:
+    """(terms to scan for, general terms). More terms than are compiled stay a table (``term``).
 
     The scan list is a superset of every profile's index: each listed skill's own term, every
     alias term and the general terms. Found terms are later kept per profile only if that
@@ -101,22 +102,30 @@ def vocabulary(profile_skills: DataFrame, lex: Lexicon) -> tuple[list[str], list
     no score, and the list needs one distinct over the skills instead of the ordered fold.
     """
     own = profile_skills.select(F.lower(F.trim("skill")).alias("term")).where(F.col("term").isNotNull()).distinct()
-    terms = [r.term for r in own.limit(MAX_VOCABULARY + 1).collect()]
-    if len(terms) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} distinct skill terms")
-    general = lex.get("general_skill")
-    aliases = [a for _, a in lex.aliases]
-    return sorted(set(terms) | set(aliases) | set(general)), sorted(set(general))
+    general = sorted(set(lex.get("general_skill")))
+    listed = sorted({a for _, a in lex.aliases} | set(general))
+    terms = [r.term for r in own.limit(MAX_COMPILED_TERMS + 1).collect()]
+    if len(terms) + len(listed) > MAX_COMPILED_TERMS:
+        return own.unionByName(own.sparkSession.createDataFrame([(t,) for t in listed], "term string")).distinct(), general
+    return sorted({*terms, *listed}), general
 
 
 def skill_text(title: str = "title", desc: str = "description_clean") -> Column:
     return F.lower(F.concat(nz(title), F.lit(" "), nz(desc)))
 
 
-def with_found_terms(postings: DataFrame, scan_terms: list[str], text: Column | None = None,
+def with_found_terms(postings: DataFrame, scan_terms: list[str] | DataFrame, text: Column | None = None,
                      name: str = "found_terms") -> DataFrame:
-    """Add the distinct vocabulary terms that occur in the posting text."""
+    """Add the distinct vocabulary terms that occur in the posting text.
+
+    A stream can't be grouped by text, so there a table of terms is tested term by term.
+    """
     text = skill_text() if text is None else text
+    if isinstance(scan_terms, DataFrame):
+        if not postings.isStreaming:
+            return with_indexed_terms(postings, text, scan_terms, SHORT_TERM_LEN, name)
+        terms = F.lit([r.term for r in scan_terms.collect() if r.term])
+        return postings.withColumn(name, F.filter(terms, lambda term: F.coalesce(stands_in(text, term, SHORT_TERM_LEN), F.lit(False))))
     return postings.withColumn(name, found_terms(text, scan_terms, SHORT_TERM_LEN))
 
 
