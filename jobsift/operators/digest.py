@@ -7,8 +7,10 @@ very many postings never sends them all to one task.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from heapq import heappop, heappush
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +34,16 @@ def _rank_per_profile(df: DataFrame, k: int, order: list[Column], name: str = "r
     return df.withColumn(name, F.row_number().over(w).cast("int")).where(F.col(name) <= k)
 
 
+def unsent(classified: DataFrame, digests: DataFrame, as_of: datetime) -> DataFrame:
+    """The genuine, non-duplicate rows that no digest before ``as_of``'s date has sent."""
+    sent = digests.where(F.col("digest_date") < F.lit(as_of.date())).select(
+        "profile_id", F.col("silver_id").alias("id")).where(F.col("id").isNotNull())
+    return _eligible(classified).join(sent, ["profile_id", "id"], "left_anti")
+
+
 def digest_candidates(classified: DataFrame, digests: DataFrame, as_of: datetime, k: int = DIGEST_SIZE) -> DataFrame:
     """Each profile's best genuine, non-duplicate postings that no earlier digest has sent."""
-    today = F.lit(as_of.date())
-    sent = digests.where(F.col("digest_date") < today).select(
-        "profile_id", F.col("silver_id").alias("id")).where(F.col("id").isNotNull())
-    cand = _eligible(classified).select("id", "profile_id", "overall_score").join(
-        sent, ["profile_id", "id"], "left_anti")
+    cand = unsent(classified.select("id", "profile_id", "overall_score", "is_genuine_de_role", "is_duplicate"), digests, as_of)
     ranked = _rank_per_profile(cand, k, [F.col("overall_score").desc_nulls_last(), F.col("id")])
     return ranked.select("profile_id", F.col("id").alias("silver_id"), "overall_score", "rank")
 
@@ -80,6 +85,38 @@ WHERE rank <= 20
 """
 
 
+def replay_digests(classified: DataFrame, digests: DataFrame, as_of: datetime, k: int = DIGEST_SIZE) -> DataFrame:
+    """Every past day's digest as it should have been, each job once, and when it was really sent.
+
+    A job that is left over stays a candidate. The jobs that a profile got on one day can fill
+    ``k`` places on that day and on each later one at most, so only that many of them are kept;
+    what is left of a profile is small enough to be dealt to its days in one task.
+    """
+    last = as_of.date()
+    best_first = [F.col("overall_score").desc_nulls_last(), F.col("id")]
+    rows = _eligible(classified).select("profile_id", "id", "overall_score", F.to_date("classified_at").alias("day"))
+    rows = rows.where(F.col("day") <= F.lit(last)).withColumn(
+        "place", F.row_number().over(Window.partitionBy("profile_id", "day").orderBy(*best_first)))
+    rows = rows.where(F.col("place") <= k * (F.datediff(F.lit(last), "day") + 1))
+
+    def deal(jobs: pd.DataFrame) -> pd.DataFrame:
+        new = jobs.sort_values("day")
+        arriving = [*zip(new.day, new.overall_score.isna(), -new.overall_score.fillna(0), new.id)][::-1]
+        waiting, chosen, day = [], [], arriving[-1][0]
+        while day <= last and (waiting or arriving):
+            while arriving and arriving[-1][0] <= day:
+                heappush(waiting, arriving.pop()[1:])
+            chosen += [(day, heappop(waiting)[-1], place) for place in range(1, min(k, len(waiting)) + 1)]
+            day += timedelta(days=1)
+        found = pd.DataFrame(chosen, columns=["digest_date", "silver_id", "rank_position"])
+        return found.assign(profile_id=jobs.profile_id.iloc[0])[["profile_id", "digest_date", "silver_id", "rank_position"]]
+
+    dealt = rows.groupBy("profile_id").applyInPandas(deal, "profile_id bigint, digest_date date, silver_id bigint, rank_position int")
+    first = digests.groupBy("profile_id", "silver_id").agg(F.min("digest_date").alias("first_sent"))
+    return dealt.join(first, ["profile_id", "silver_id"], "left").select(
+        "profile_id", "digest_date", "silver_id", "rank_position", "first_sent")
+
+
 def rank_digest(candidates: DataFrame, as_of: datetime) -> DataFrame:
     """Digest rows for ``as_of``'s date from ranked candidates."""
     return candidates.select(

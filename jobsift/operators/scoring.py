@@ -57,8 +57,11 @@ def text_col() -> Column:
     return F.lower(F.concat(nz("title"), F.lit(" "), nz("description_clean")))
 
 
-def posting_features(postings: DataFrame, rules: Rules, as_of: datetime) -> DataFrame:
-    """Profile-independent columns of every posting (needs parsed posting fields)."""
+def posting_features(postings: DataFrame, rules: Rules, as_of: datetime | Column) -> DataFrame:
+    """Profile-independent columns of every posting (needs parsed posting fields).
+
+    ``as_of`` is one instant for all, or a column with an instant for each row.
+    """
     lex = rules.lex
     text = F.col("_text")
     t = F.col("_title_lc")
@@ -68,7 +71,7 @@ def posting_features(postings: DataFrame, rules: Rules, as_of: datetime) -> Data
     level = F.lit("mid")
     for name in reversed(LEVELS):
         level = F.when(any_found(t, lex.get(f"seniority_{name}")), F.lit(name)).otherwise(level)
-    days_old = F.datediff(F.lit(as_of.date()), F.col("posted_date"))
+    days_old = F.datediff(F.to_date(as_of) if isinstance(as_of, Column) else F.lit(as_of.date()), F.col("posted_date"))
     timeline = (
         F.when(F.col("days_old").isNull(), 50).when(F.col("days_old") <= 1, 100)
         .when(F.col("days_old") <= 3, 90).when(F.col("days_old") <= 7, 75)

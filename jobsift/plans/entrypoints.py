@@ -18,7 +18,9 @@ from jobsift.functions.lexicon import Lexicon
 from jobsift.operators import analytics as A
 from jobsift.operators import digest as D
 from jobsift.operators import evidence as E
+from jobsift.operators import learning as LE
 from jobsift.operators import letters as L
+from jobsift.operators import market as MK
 from jobsift.operators import postings as P
 from jobsift.operators import quality as Q
 from jobsift.operators import roles as R
@@ -239,6 +241,30 @@ def build_daily_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAU
     return rows
 
 
+def replay_digests(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, k: int = D.DIGEST_SIZE) -> DataFrame:
+    """The digests of every past day, written apart from those that were sent."""
+    store = _store(spark, folder, "replay")
+    rows = D.replay_digests(store.seed("classified_jobs"), store.seed("digest_entries"), as_of, k)
+    return store.append("replayed_digests", rows, f"replay-{as_of:%Y%m%d}")
+
+
+def recommend_similar_jobs(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                           k: int = D.DIGEST_SIZE) -> DataFrame:
+    t = _t(spark, folder)
+    return LE.recommend_similar_jobs(t.classified_jobs, t.applications, t.digest_entries, as_of, k)
+
+
+def learn_score_weights(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return LE.learn_score_weights(t.applications, t.classified_jobs, t.bronze_postings, t.profiles,
+                                  S.Rules.build(t.lexicon, t.profile_skills))
+
+
+def skill_salaries(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return MK.skill_salaries(t.bronze_postings, Lexicon.from_table(t.lexicon).get("general_skill"), as_of)
+
+
 def digest_outbox(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Render the digests of ``day``; by default the latest date that has digest entries."""
     t = _t(spark, folder)
