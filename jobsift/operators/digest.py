@@ -180,6 +180,27 @@ def digest_outbox(digests: DataFrame, classified: DataFrame, day, max_jobs: int
         "profile_id", "digest_date", (F.col("i") + 1).cast("int").alias("chunk_no"), "text")
 
 
+def rebuilt_rows(scored: DataFrame, stored: DataFrame) -> DataFrame:
+    """Newly scored rows with what the stored row of the same posting and profile keeps.
+
+    Adds ``stored_id``, ``stored_at`` (its ``classified_at``) and ``is_duplicate``. Of several stored rows the smallest
+    id counts. Of the rows with one duplicate key a stored original stays the original, else the
+    oldest stored row becomes it, else the newest posting; so a second rebuild changes nothing.
+    """
+    pair, keys = ["bronze_id", "profile_id"], ["profile_id", "dedup_hash"]
+    old = stored.where("bronze_id is not null").groupBy(*pair).agg(F.min(F.struct("id", "is_duplicate", "classified_at")).alias("old"))
+    rows = scored.join(old, pair, "left")
+    place = F.struct(
+        F.coalesce("old.is_duplicate", F.lit(True)).alias("copy"), F.col("old.id").isNull().alias("new"), F.col("old.id").alias("id"),
+        F.col("ingested_at").isNull().alias("undated"), (-F.unix_micros(F.col("ingested_at").cast("timestamp"))).alias("newest"),
+        (-F.col("bronze_id")).alias("last"))
+    firsts = rows.where("dedup_hash is not null").groupBy(*keys).agg(F.min_by("bronze_id", place).alias("bronze_id")).withColumn("_first", F.lit(True))
+    return rows.join(firsts, [*keys, "bronze_id"], "left").withColumns({
+        "stored_id": F.col("old.id"), "stored_at": F.col("old.classified_at"),
+        "is_duplicate": F.col("dedup_hash").isNotNull() & F.col("_first").isNull(),
+    }).drop("old", "_first")
+
+
 def flag_duplicates(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Mark batch rows whose profile already holds, or earlier in the batch gets, their key.
 

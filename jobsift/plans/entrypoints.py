@@ -197,6 +197,16 @@ def classify_backlog(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
     return rows
 
 
+def rebuild_classified_store(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every posting scored anew for every profile after rules, skills or profiles change."""
+    run = DailyRun(spark, _store(spark, folder, "rebuild"), as_of)
+    started = _now()
+    rows, n_in, n_out = run.rebuild()
+    run.log("rebuild", "success", n_in, n_out, started)
+    return rows.select("bronze_id", "profile_id", "stored_id", "role_score", "skills_match_score", "overall_score",
+                       "is_genuine_de_role", "dedup_hash", "is_duplicate", "classified_at")
+
+
 # ---------------------------------------------------------------- digests and marts
 
 def digest_candidates(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
@@ -472,6 +482,16 @@ def select_bullets(spark: SparkSession, folder: str, labels: DataFrame | None =
     return sel.select("tracker_id", "bullet_id", "position", "rank", "composite")
 
 
+def learn_bullet_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bullet's conversion score from past applications, written into a new bullet bank."""
+    store = _store(spark, folder, "bullets")
+    bank, (_, selected) = store.seed("story_bullets"), _selected(spark, folder)
+    learned = checkpointed(E.bullet_conversion(selected, store.seed("applications"), bank), spark)
+    new = bank.drop("conversion_score").join(learned.select(F.col("bullet_id").alias("id"), "conversion_score"), "id")
+    store.write_snapshot("story_bullets", new, "learned-conversion")
+    return learned
+
+
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     rules = S.Rules.build(t.lexicon, t.profile_skills)

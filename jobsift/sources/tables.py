@@ -85,18 +85,21 @@ SCHEMAS: dict[str, str] = {
         "interview_rounds int, salary_offered int, application_method string, referral boolean, "
         f"updated_at {_TS}, follow_up_date date, follow_up_sent boolean, version bigint"
     ),
+    "finished_pages": "page_id bigint, run string",
     "replayed_digests": "profile_id bigint, digest_date date, silver_id bigint, rank_position int, first_sent date",
     "resume_lines": "tracker_id bigint, section_seq int, line_no int, bullet_id string, text string",
     "resume_archetypes": "tracker_id bigint, archetype string, summary string",
     "resume_gaps": "tracker_id bigint, gaps array<string>",
     "resume_keywords": "tracker_id bigint, ats_keywords string",
 }
+SCHEMAS["unreplaced_jobs"] = SCHEMAS["classified_jobs"]
+SCHEMAS["rebuilt_jobs"] = SCHEMAS["classified_jobs"] + ", stored_id bigint"
 
 #: Tables that only jobs write; a folder of input tables need not hold them.
 OUTPUT_TABLES = {
     "feed_quarantine", "quality_report", "quality_alerts", "digest_outbox", "followup_reminders",
     "tracker_events", "refused_commands", "tracker_changes", "resume_lines", "resume_archetypes", "resume_gaps",
-    "resume_keywords", "replayed_digests",
+    "resume_keywords", "replayed_digests", "finished_pages", "rebuilt_jobs", "unreplaced_jobs",
 }
 
 

@@ -30,6 +30,7 @@ from pyspark.sql.types import StructType
 
 from jobsift import DEFAULT_AS_OF
 from jobsift.functions.text import ts_ntz
+from jobsift.operators import digest as D
 from jobsift.operators import postings as P
 from jobsift.operators import scoring as S
 from jobsift.plans.daily import CLASSIFIED_COLUMNS, SCORED_COLUMNS, TITLE_CHARS, DailyRun, positive_id
@@ -44,7 +45,7 @@ SINK_NAME = "stream"
 ITEM_SCHEMA = ("source string, source_job_id string, fetched_at timestamp_ntz, request_seq int, page_id bigint, "
                "pos int, raw_json string")
 #: Columns reported for the rows the stream added (the stored rows keep all columns).
-STREAMED_COLUMNS = [c for c in CLASSIFIED_COLUMNS if c not in ("classified_at", "overall_score")]
+STREAMED_COLUMNS = [c for c in CLASSIFIED_COLUMNS if c != "classified_at"]
 
 
 def _processing_time() -> datetime:
@@ -224,13 +225,21 @@ def start_postings_stream(spark: SparkSession, landing_dir: str, store: TableSto
     return PostingsStream(spark, landing_dir, store, checkpoint, files_per_batch, available_now, as_of)
 
 
-def streamed_classified_rows(store: TableStore) -> DataFrame:
-    """Classified rows written by the stream, reported without the processing-time column."""
+def streamed_classified_rows(store: TableStore, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Classified rows written by the stream, reported without the processing-time column.
+
+    The flags stored with a batch only know the batches before it. Here copies are judged over all
+    added rows at once, those from the stream as ingested at ``as_of``, so the flags don't depend
+    on how the stream was batched or restarted.
+    """
     names = [n for n in store.committed("classified_jobs")
              if n.startswith(SINK_PREFIX) or n.split("~")[0] == BACKLOG_BATCH]
     if not names:
         return store.spark.createDataFrame([], schema_of("classified_jobs")).select(*STREAMED_COLUMNS)
-    return store.read_dirs("classified_jobs", names).select(*STREAMED_COLUMNS)
+    waiting = store.seed("bronze_postings").select(F.col("id").alias("bronze_id"), "ingested_at", F.lit(True).alias("waited"))
+    added = store.read_dirs("classified_jobs", names).drop("is_duplicate").join(waiting, "bronze_id", "left").withColumn(
+        "ingested_at", F.when(F.col("waited"), F.col("ingested_at")).otherwise(ts_ntz(as_of)))
+    return D.flag_duplicates(added, store.seed("classified_jobs")).select(*STREAMED_COLUMNS)
 
 
 def streamed_bronze_rows(store: TableStore) -> DataFrame:
