@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in stages that each write a table.
 
 Each stage takes ``(spark, docs, folder)`` and works on all documents that the one before it kept.
+All stages but the last keep every column, other columns than those of documents too. Rows that
+repeat an id and a text share their fate.
 """
 
 from __future__ import annotations
@@ -14,27 +16,30 @@ from jobsift.session import new_run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the labelled documents have."""
+    """Documents in one of the languages that the labelled documents have.
+
+    Null and empty texts and those without a letter go.
+    """
     return language_id.keep_identified(docs)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null, empty and short texts don't."""
     return quality_rules.keep_good(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; rows without an id and texts without words all stay."""
     return near_dedup.without_near_duplicates(docs)
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents with passwords, keys and tokens replaced in their texts."""
+    """The same documents with passwords, keys and tokens replaced in their texts; a null text stays null."""
     return secret_scan.redact_secrets(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens in training sequences."""
+    """The documents' tokens in training sequences; a null or empty text is one separator."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
