@@ -20,7 +20,7 @@ EVENT_STATUSES = ["applied", "interviewing", "rejected", "ghosted", "offer"]
 PATCHABLE_FIELDS = ["status", "cover_letter", "cv_notes", "notes", "applied_at"]
 REASON_CHARS = 200
 FOLLOW_UP_DAYS = 7
-PATCH_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+PATCH_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 _BODY_SCHEMA = (
     "message struct<chat:struct<id:bigint>, text:string, date:bigint>, "
@@ -315,10 +315,15 @@ def refused_commands(updates: DataFrame, profiles: DataFrame, classified: DataFr
     return c.select("update_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _patched_time(value: Column) -> Column:
+    """The written wall-clock time, whatever the session's time zone; null if it can't be read."""
+    return F.when(value.rlike(PATCH_TIME_PATTERN), value.try_cast("timestamp_ntz"))
+
+
 def patch_applications(applications: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply field edits: latest edit per row and field wins; NULL clears; updated_at moves."""
     p = patches.dropDuplicates(["event_id"]).where(F.col("field").isin(PATCHABLE_FIELDS))
-    ts = F.try_to_timestamp(F.col("value"), F.lit(PATCH_TIME_FORMAT)).cast("timestamp_ntz")
+    ts = _patched_time(F.col("value"))
     unreadable = (F.col("field") == "applied_at") & F.col("value").isNotNull() & ts.isNull()
     p = p.where(~unreadable).join(applications.select(F.col("id").alias("tracker_id")), "tracker_id", "left_semi")
     latest = p.groupBy("tracker_id", "field").agg(
@@ -334,7 +339,7 @@ def patch_applications(applications: DataFrame, patches: DataFrame) -> DataFrame
         return F.when(has, F.col("m")[name]).otherwise(F.col(name))
 
     applied = F.when(F.coalesce(F.map_contains_key(F.col("m"), F.lit("applied_at")), F.lit(False)),
-                     F.try_to_timestamp(F.col("m")["applied_at"], F.lit(PATCH_TIME_FORMAT)).cast("timestamp_ntz")
+                     _patched_time(F.col("m")["applied_at"])
                      ).otherwise(F.col("applied_at"))
     return j.select(
         "id", field("status").alias("status"), field("cover_letter").alias("cover_letter"),
