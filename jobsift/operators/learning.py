@@ -1,4 +1,4 @@
-"""What past applications teach: the weight of each score dimension, and jobs like those that led to interviews."""
+"""What past applications teach: score weights, jobs like those that led to interviews, and chances of an answer."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.functions.text import ts_ntz
 from jobsift.operators import digest, postings, scoring, skills
+from jobsift.operators.analytics import days_to_response
 from jobsift.session import checkpointed
 
 #: The dimensions of the overall score with their columns and fixed weights.
@@ -148,3 +150,28 @@ def recommend_similar_jobs(classified: DataFrame, applications: DataFrame, diges
         F.coalesce(-F.col("near.like"), "first").alias("like_silver_id"),
     ).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "profile_id", "rank", F.col("id").alias("silver_id"), "similarity", "like_silver_id")
+
+
+# ------------------------------------------------------------------ waiting for answers
+
+def forecast_responses(applications: DataFrame, as_of: datetime, horizon: int = 14) -> DataFrame:
+    """How likely each unanswered application is still answered within ``horizon`` days.
+
+    A survival curve over all applications: of those that waited at least so many days, which share
+    was answered on that day. The curve has a row for each day, so it stays small whatever the
+    number of applications.
+    """
+    now = ts_ntz(as_of)
+    rows = applications.withColumn("_now", now).where("applied_at <= _now and (response_at is null or response_at >= applied_at)")
+    answered = F.coalesce(F.col("response_at") <= F.col("_now"), F.lit(False))
+    waits = rows.select(
+        "id", "profile_id", "status", answered.alias("answered"),
+        F.when(answered, days_to_response()).otherwise(days_to_response("applied_at", "_now")).alias("day"))
+    counts = waits.groupBy("day").agg(F.count("*").alias("n"), F.count_if("answered").alias("ended"))
+    days = counts.agg(F.max("day").alias("last")).select(F.explode(F.sequence(F.lit(0), F.col("last") + horizon)).alias("day"))
+    share = F.coalesce(F.col("ended") / F.sum("n").over(Window.orderBy(F.desc("day"))), F.lit(0.0))
+    curve = days.join(counts, "day", "left").select("day", share.alias("share")).select(
+        "day", F.product(1 - F.col("share")).over(Window.orderBy("day")).alias("waiting"))
+    later = curve.select((F.col("day") - horizon).alias("day"), F.col("waiting").alias("later"))
+    return waits.where("not answered and status = 'applied'").join(curve, "day").join(later, "day").select(
+        "id", "profile_id", F.col("day").alias("days_waiting"), (1 - F.col("later") / F.col("waiting")).alias("chance"))

@@ -264,6 +264,10 @@ def recommend_similar_jobs(spark: SparkSession, folder: str, as_of: datetime = D
     return LE.recommend_similar_jobs(t.classified_jobs, t.applications, t.digest_entries, as_of, k)
 
 
+def forecast_responses(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return LE.forecast_responses(_t(spark, folder).applications, as_of)
+
+
 def learn_score_weights(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return LE.learn_score_weights(t.applications, t.classified_jobs, t.bronze_postings, t.profiles,

@@ -104,3 +104,19 @@ def test_learned_weights_reach_the_minimum(spark, tables):
     assert [r.dimension for r in learned] == [*learning.DIMENSIONS, "intercept"] and sum(r.fixed_weight or 0 for r in learned) == pytest.approx(1)
     assert value(np.array([r.learned_weight for r in learned])) <= value(at) + 1e-8
     assert jobs.LE.fit_logistic(spark.createDataFrame([([1.0], 1.0)], "x array<double>, y double"), 1) is None
+
+
+def test_forecasts_equal_a_plain_survival_curve(spark, tables):
+    waits = []
+    for r in tables("applications").collect():
+        if r.applied_at and r.applied_at <= DEFAULT_AS_OF and not (r.response_at and r.response_at < r.applied_at):
+            answered = bool(r.response_at and r.response_at <= DEFAULT_AS_OF)
+            waits.append((((r.response_at if answered else DEFAULT_AS_OF) - r.applied_at).days, answered, r))
+    curve, left = [], 1.0
+    for day in range(max(day for day, _, _ in waits) + 15):
+        held = [answered and own == day for own, answered, _ in waits if own >= day]
+        left *= 1 - (sum(held) / len(held) if held else 0)
+        curve.append(left)
+    want = {r.id: (r.profile_id, day, 1 - curve[day + 14] / curve[day]) for day, answered, r in waits if not answered and r.status == "applied"}
+    got = {r.id: tuple(r)[1:] for r in jobs.forecast_responses(spark, data_dir()).collect()}
+    assert want and got.keys() == want.keys() and all(got[i] == pytest.approx(want[i]) for i in want)
