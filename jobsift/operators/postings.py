@@ -6,7 +6,7 @@ field then takes the nested key, else the flat key, else a default.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import text as T
@@ -28,6 +28,10 @@ NESTED_SCHEMA = (
     "title string, company struct<display_name:string>, location struct<display_name:string>, "
     "description string, redirect_url string, salary_min string, salary_max string"
 )
+#: A JSON number after any other tokens; strings are passed over whole, so digits in them don't count.
+JSON_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[\s,}\]]|$)'
+)
 
 
 def _job_id_text(col) -> F.Column:
@@ -96,16 +100,26 @@ def normalize_postings(bronze: DataFrame) -> DataFrame:
 def stage_raw_postings(bronze: DataFrame) -> DataFrame:
     """The staging view: seven raw columns read by the nested shape's paths only.
 
-    Flat-shape payloads give NULL in all seven; salaries become ``decimal(18,2)``.
+    Flat-shape payloads give NULL in all seven; salaries become ``decimal(18,2)``. A number in the
+    place of a text stays as it is written: Spark's reader would turn ``1.50`` into ``1.5``, so such
+    a payload is read again with its numbers as texts.
     """
     j = F.from_json(F.col("raw_json"), NESTED_SCHEMA)
+    as_written = F.from_json(F.regexp_replace("raw_json", JSON_NUMBER, '$1"$2"'), NESTED_SCHEMA)
+
+    def text(path: str) -> Column:
+        value, written = F.col(f"_j.{path}"), as_written
+        for name in path.split("."):
+            written = written[name]
+        return F.when(value.rlike(r"^-?[0-9.]+([eE][+-]?[0-9]+)?$"), written).otherwise(value)
+
     return bronze.withColumn("_j", j).select(
         "id", "source", "source_job_id", "content_hash",
-        F.col("_j.title").alias("title_raw"),
-        F.col("_j.company.display_name").alias("company_raw"),
-        F.col("_j.location.display_name").alias("location_raw"),
-        F.col("_j.description").alias("description_raw"),
-        F.col("_j.redirect_url").alias("url_raw"),
+        text("title").alias("title_raw"),
+        text("company.display_name").alias("company_raw"),
+        text("location.display_name").alias("location_raw"),
+        text("description").alias("description_raw"),
+        text("redirect_url").alias("url_raw"),
         F.expr("try_cast(_j.salary_min as decimal(18,2))").alias("salary_min_raw"),
         F.expr("try_cast(_j.salary_max as decimal(18,2))").alias("salary_max_raw"),
         "ingested_at",

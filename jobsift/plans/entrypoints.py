@@ -438,6 +438,13 @@ def refresh_tracker_from_chat(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_tracker_job(_store(spark, folder, "tracker"))
 
 
+def answer_chat_commands(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the tracker from the chat and answer every message."""
+    from jobsift.plans.tracker_jobs import answer_chat_job
+
+    return answer_chat_job(_store(spark, folder, "replies"), as_of)
+
+
 def patch_applications(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return TR.patch_applications(t.applications, t.application_patches)

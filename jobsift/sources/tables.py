@@ -78,6 +78,8 @@ SCHEMAS: dict[str, str] = {
         f"update_id bigint, event_at {_TS}, profile_id bigint, silver_id bigint, action string, reason string"
     ),
     "refused_commands": "update_id bigint, reason string",
+    "chat_messages": "update_id bigint, profile_id bigint, chat_id bigint, command string, silver_id bigint",
+    "chat_replies": "update_id bigint, profile_id bigint, chat_id bigint, command string, ok boolean, reply string",
     "tracker_changes": (
         f"profile_id bigint, silver_id bigint, id bigint, status string, flagged_at {_TS}, "
         f"applied_at {_TS}, cover_letter string, cv_notes string, notes string, response_at {_TS}, "
@@ -100,6 +102,7 @@ OUTPUT_TABLES = {
     "feed_quarantine", "quality_report", "quality_alerts", "digest_outbox", "followup_reminders",
     "tracker_events", "refused_commands", "tracker_changes", "resume_lines", "resume_archetypes", "resume_gaps",
     "resume_keywords", "replayed_digests", "finished_pages", "rebuilt_jobs", "unreplaced_jobs",
+    "chat_messages", "chat_replies",
 }
 
 

@@ -73,3 +73,22 @@ def test_normalize_both_shapes(spark):
     assert staged[2].title_raw is None and staged[2].company_raw is None
     parsed = P.parse_items(bronze.select("raw_json")).select("source_job_id_item").collect()
     assert [r.source_job_id_item for r in parsed][:2] == ["1001", "2002"]
+
+
+def test_staged_numbers_stay_as_written(spark):
+    long_text = "x\\\"1.50 -2, " * 50_000
+    payloads = [
+        '{"title": 1.50, "company": {"display_name": 1e3}, "description": "costs: 1.50, more", "salary_min": 1.50}',
+        '{"description": "%s", "title": -0.10}' % long_text,
+        '{"title": "7.0", "redirect_url": {"a": 1.50}, "location": {"display_name": true}}',
+        '{"title": 1.50, "desc',
+        None,
+    ]
+    rows = [(n, "s", str(n), "h", p, None) for n, p in enumerate(payloads)]
+    bronze = spark.createDataFrame(rows, "id long, source string, source_job_id string, content_hash string, raw_json string, ingested_at timestamp_ntz")
+    got = P.stage_raw_postings(bronze).orderBy("id").collect()
+    assert (got[0].title_raw, got[0].company_raw, got[0].description_raw) == ("1.50", "1e3", "costs: 1.50, more")
+    assert str(got[0].salary_min_raw) == "1.50"
+    assert got[1].title_raw == "-0.10" and got[1].description_raw == long_text.replace('\\"', '"')
+    assert (got[2].title_raw, got[2].url_raw, got[2].location_raw) == ("7.0", '{"a":1.5}', "true")
+    assert got[4].title_raw is None
