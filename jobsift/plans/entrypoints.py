@@ -21,6 +21,8 @@ from jobsift.operators import evidence as E
 from jobsift.operators import learning as LE
 from jobsift.operators import letters as L
 from jobsift.operators import market as MK
+from jobsift.operators import paths as PA
+from jobsift.operators import phrases as PH
 from jobsift.operators import postings as P
 from jobsift.operators import quality as Q
 from jobsift.operators import roles as R
@@ -279,6 +281,21 @@ def skill_salaries(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
     return MK.skill_salaries(t.bronze_postings, Lexicon.from_table(t.lexicon).get("general_skill"), as_of)
 
 
+def find_new_role_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    t = _t(spark, folder)
+    return PH.find_new_role_terms(t.bronze_postings, t.lexicon, k)
+
+
+def trace_postings(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return PA.trace_postings(t.bronze_postings, t.classified_jobs, t.digest_entries, t.applications, as_of)
+
+
+def compare_role_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return PA.compare_role_thresholds(t.classified_jobs, t.applications)
+
+
 def digest_outbox(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Render the digests of ``day``; by default the latest date that has digest entries."""
     t = _t(spark, folder)
