@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.lexicon import Lexicon
 from jobsift.operators import postings, roles
+from jobsift.session import checkpointed
 
 #: The longest phrase, in words.
 WORDS = 3
@@ -28,12 +29,17 @@ def neighbours(of: Column) -> Column:
 
 
 def judged_postings(bronze: DataFrame, lex: Lexicon) -> DataFrame:
-    """``genuine, phrases`` of the first stored posting of each duplicate key."""
+    """``genuine, phrases`` of the first stored posting of each duplicate key.
+
+    The words are written once: they are read for the totals and for the phrases, and a filter
+    that Spark derives from the phrases would otherwise split the text again for each of them.
+    """
     scored = roles.role_columns(postings.with_dedup_keys(postings.parsed_postings(bronze)), lex)
     first = F.min(F.struct(F.col("ingested_at").isNull().alias("undated"), "ingested_at", "bronze_id", "title", "description_clean",
                            F.col("is_genuine_de_role").alias("genuine"))).alias("first")
     texts = scored.groupBy("dedup_hash").agg(first).select(
         "first.genuine", words("first.title").alias("title"), words("first.description_clean").alias("description"))
+    texts = checkpointed(texts, bronze.sparkSession)
     none = F.array().cast("array<string>")
     return texts.select("genuine", F.array_distinct(F.concat(
         F.coalesce(neighbours(F.col("title")), none), F.coalesce(neighbours(F.col("description")), none))).alias("phrases"))
