@@ -5,7 +5,11 @@ import io
 
 import pytest
 
+from jobsift.operators import digest as D
 from jobsift.plans import entrypoints as J
+from jobsift.plans.daily import DailyRun
+from jobsift.session import new_run_folder
+from jobsift.sources.store import TableStore
 
 from conftest import data_dir
 
@@ -59,3 +63,23 @@ def test_top_k_is_cut_per_task_before_the_shuffle(spark, name):
 def test_picks_combine_per_task_before_the_shuffle(spark, name):
     plan = plan_of(getattr(J, name)(spark, data_dir()))
     assert "partial_" in plan
+
+
+@pytest.mark.parametrize("name", ["match_skills", "score_fit_dimensions", "score_overall"])
+def test_texts_are_searched_before_postings_are_paired(spark, name):
+    paired, _, _ = plan_of(getattr(J, name)(spark, data_dir())).partition("BroadcastNestedLoopJoin")
+    assert "_text" not in paired
+
+
+@pytest.mark.parametrize("name", ["flag_duplicates", "rescore_all_postings"])
+def test_pairs_are_not_shuffled(spark, name):
+    paired, join, _ = plan_of(getattr(J, name)(spark, data_dir())).partition("BroadcastNestedLoopJoin")
+    assert join and "Exchange" not in paired
+
+
+def test_backlog_and_rebuilt_rows_are_scored_without_a_shuffle_of_pairs(spark):
+    run = DailyRun(spark, TableStore(spark, data_dir(), new_run_folder(spark, "test")))
+    bronze, stored = run.store.seed("bronze_postings"), run.store.seed("classified_jobs")
+    for rows in run.scored_backlog(bronze), D.rebuilt_columns(run.scored(bronze, lambda keys: D.with_stored_rows(keys, stored))):
+        paired, join, _ = plan_of(rows).partition("BroadcastNestedLoopJoin")
+        assert join and "Exchange" not in paired
