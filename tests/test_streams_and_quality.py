@@ -34,6 +34,10 @@ def land(df, landing, name):
             os.rename(os.path.join(staging, f), os.path.join(landing, f"{name}-{f}"))
 
 
+def kept_values(query) -> int:
+    return max(state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"])
+
+
 def test_postings_stream_restart_and_replay_add_nothing(spark):
     root = new_run_folder(spark, "test-stream")
     store = TableStore(spark, data_dir("sf0.001"), f"{root}/store")
@@ -41,7 +45,8 @@ def test_postings_stream_restart_and_replay_add_nothing(spark):
     ids = [r.page_id for r in pages.select("page_id").collect()]
     half = ids[: len(ids) // 2]
     land(pages.where(F.col("page_id").isin(half)), f"{root}/landing", "a")
-    PS.start_postings_stream(spark, f"{root}/landing", store, f"{root}/ck").awaitTermination()
+    stream = PS.start_postings_stream(spark, f"{root}/landing", store, f"{root}/ck")
+    stream.awaitTermination()
     first = PS.streamed_bronze_rows(store).count()
     land(pages.where(~F.col("page_id").isin(half)), f"{root}/landing", "b")
     PS.start_postings_stream(spark, f"{root}/landing", store, f"{root}/ck").awaitTermination()
@@ -51,6 +56,7 @@ def test_postings_stream_restart_and_replay_add_nothing(spark):
     assert PS.streamed_bronze_rows(store).count() == both > first > 0
     rows = PS.streamed_classified_rows(store)
     assert rows.select("bronze_id", "profile_id").distinct().count() == rows.count()
+    assert kept_values(stream.ingest) <= first and kept_values(stream.classify) <= first, "stored keys and profiles have no state"
     bronze = store.read("bronze_postings")
     assert bronze.select("source", "source_job_id").distinct().count() == bronze.count()
 
@@ -72,7 +78,9 @@ def test_tracker_stream_late_message_placed_by_message_time(spark):
     early = [msg(1, f"/flag {job}", t0, t0), msg(3, f"/update {job} offer", t0 + dt.timedelta(hours=3), t0 + dt.timedelta(hours=3))]
     late = [msg(2, f"/update {job} interviewing", t0 + dt.timedelta(hours=1), t0 + dt.timedelta(days=2))]
     land(spark.createDataFrame(early, schema_of("chat_updates")), f"{root}/landing", "a")
-    TS.start_tracker_stream(spark, f"{root}/landing", store, f"{root}/ck").awaitTermination()
+    stream = TS.start_tracker_stream(spark, f"{root}/landing", store, f"{root}/ck")
+    stream.awaitTermination()
+    assert kept_values(stream.queries[1]) < 10, "only the job that the messages name has a state"
     land(spark.createDataFrame(late, schema_of("chat_updates")), f"{root}/landing", "b")
     TS.start_tracker_stream(spark, f"{root}/landing", store, f"{root}/ck").awaitTermination()
     row = TS.current_tracker(store).where((F.col("silver_id") == job) & (F.col("profile_id") == profiles.profile_id)).first()
