@@ -26,8 +26,8 @@ COMMON_WORDS = {
     "es": "de la que el en y a los del se las por un para con no una su al lo",
 }
 WORDS = tuple(sorted({word for words in COMMON_WORDS.values() for word in words.split()}))
-#: So many words are learned from about so many documents of each further language.
-LEARNED_WORDS, TRAINING_DOCUMENTS = 20, 1000
+#: So many words are learned from all documents of each further language.
+LEARNED_WORDS = 20
 SYMBOLS = "[#*$%&|<>]"
 LEAST_WORDS = 50
 LARGEST_CLASS_DISTANCE, LARGEST_WORD_DISTANCE = 0.2, 0.27
@@ -83,19 +83,11 @@ def distance(counts: Column, reference: tuple[float, ...]) -> Column:
 
 
 def common_vocabulary(documents: DataFrame) -> tuple[str, ...]:
-    """The known common words and those of every other language that documents are labelled with.
-
-    A language's documents are drawn by the hash of their ids, about ``TRAINING_DOCUMENTS`` of them.
-    """
+    """The known common words and those of every other language that documents are labelled with."""
     others = documents.where(F.col("lang").isNotNull() & ~F.col("lang").isin(*COMMON_WORDS))
-    sizes = others.groupBy("lang").count().collect()
-    if not sizes:
-        return WORDS
-    shares = F.create_map(*(F.lit(v) for row in sizes for v in (row.lang, min(1.0, TRAINING_DOCUMENTS / row["count"]))))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    drawn = others.where(draw < F.try_element_at(shares, F.col("lang"))).select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    words = others.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    learned = drawn.groupBy("lang", "word").count().withColumn("place", order).where(F.col("place") <= LEARNED_WORDS)
+    learned = words.groupBy("lang", "word").count().withColumn("place", order).where(F.col("place") <= LEARNED_WORDS)
     return tuple(sorted({*WORDS, *(row.word for row in learned.select("word").distinct().collect())}))
 
 
