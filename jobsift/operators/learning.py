@@ -40,8 +40,9 @@ def application_scores(applications: DataFrame, classified: DataFrame, bronze: D
     applied = applied.join(classified.select(F.col("id").alias("silver_id"), "bronze_id"), "silver_id")
     wanted = bronze.join(applied.select(F.col("bronze_id").alias("id")), "id", "left_semi")
     rows = scoring.posting_features(postings.parsed_postings(wanted).join(applied, "bronze_id"), rules, F.col("applied_at"))
-    pairs = scoring.with_found_places(rows, profiles).join(scoring.prepared_profiles(profiles, rules), "profile_id")
-    scored = scoring.fit_columns(skills.add_skill_scores(pairs, rules.general, vocabulary=rules.numbered_terms))
+    places = scoring.wanted_places(profiles)
+    pairs = scoring.with_found_places(rows, places).join(scoring.prepared_profiles(profiles, rules, places), "profile_id")
+    scored = scoring.fit_columns(skills.add_skill_scores(pairs, rules.general, vocabulary=rules.numbered_terms), places)
     return scored.select(F.array(*(F.col(column) / 100.0 for column, _ in DIMENSIONS.values())).alias("x"), "y")
 
 

@@ -156,3 +156,24 @@ def test_bucketed_pairing_equals_broadcast(spark, monkeypatch, capsys):
     bucketed.explain()
     assert "BroadcastNestedLoopJoin" not in capsys.readouterr().out
     assert sorted(map(tuple, bucketed.collect())) == broadcast
+
+
+def test_pairs_compare_no_texts(spark, expert_profile):
+    profiles, skills = expert_profile
+    fits = score(spark, [posting("Data Engineer", "python in Oakhaven")], profiles, skills).select(
+        "bronze_id", "profile_id", "seniority_fit", "compensation", "geographic", "company_stage")
+    of_pairs = fits._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "seniority_fits" in of_pairs
+    assert "arrays_overlap" not in of_pairs and "target_seniority" not in of_pairs and "geo_kind" not in of_pairs
+
+
+def test_wanted_places_listed_or_in_a_table(spark, expert_profile, monkeypatch):
+    _, skills = expert_profile
+    profiles = profiles_of(spark, [
+        dict(profile_id=1, target_places=["Oakhaven", None]), dict(profile_id=2, target_places=["Port Selby"]),
+        dict(profile_id=3, target_places=[""]), dict(profile_id=4, target_places=None)])
+    geographic = lambda: {r.profile_id: r.geographic for r in score(
+        spark, [posting("Data Engineer", "python in oakhaven")], profiles, skills).collect()}
+    assert geographic() == {1: 80, 2: 55, 3: 80, 4: 55}
+    monkeypatch.setattr(K, "MAX_COMPILED_TERMS", 1)
+    assert geographic() == {1: 80, 2: 55, 3: 80, 4: 55}
