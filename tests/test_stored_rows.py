@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pyarrow.parquet as pq
+
 from jobsift.operators import digest as D
 from jobsift.operators import scoring as S
 from jobsift.plans.tracker_jobs import tracker_snapshot_rows
@@ -56,3 +58,10 @@ def test_large_profile_tables_are_paired_by_buckets(spark, monkeypatch):
     monkeypatch.setattr(S, "MAX_BROADCAST_ENTRIES", 5)
     pairs = S.pair_with_profiles(postings, profiles)
     assert pairs.count() == pairs.distinct().count() == 350
+
+
+def test_stored_batches_are_packed_tightly(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id as page_id", "'day' as run")
+    TableStore(spark, data_dir(), str(tmp_path)).append("finished_pages", rows, "batch")
+    for file in tmp_path.rglob("*.parquet"):
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
