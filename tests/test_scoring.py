@@ -9,6 +9,7 @@ from jobsift.operators import postings as P
 from jobsift.operators import roles as R
 from jobsift.operators import scoring as S
 from jobsift.operators import skills as K
+from jobsift.plans.entrypoints import digest_preview
 from jobsift.sources.tables import read_table, schema_of
 
 from conftest import data_dir
@@ -177,3 +178,8 @@ def test_wanted_places_listed_or_in_a_table(spark, expert_profile, monkeypatch):
     assert geographic() == {1: 80, 2: 55, 3: 80, 4: 55}
     monkeypatch.setattr(K, "MAX_COMPILED_TERMS", 1)
     assert geographic() == {1: 80, 2: 55, 3: 80, 4: 55}
+
+
+def test_preview_pairs_only_genuine_postings(spark):
+    plan = digest_preview(spark, data_dir())._jdf.queryExecution().optimizedPlan().toString()
+    assert "is_genuine_de_role" not in plan.split("Join")[0]
