@@ -9,6 +9,7 @@ from jobsift.operators import digest as D
 from jobsift.operators import scoring as S
 from jobsift.plans.tracker_jobs import tracker_snapshot_rows
 from jobsift.operators import tracker as TR
+from jobsift.plans.daily import pair_id
 from jobsift.session import new_run_folder
 from jobsift.sources.store import TableStore
 from jobsift.sources.tables import schema_of
@@ -64,3 +65,12 @@ def test_stored_batches_are_packed_tightly(spark, tmp_path):
     TableStore(spark, data_dir(), str(tmp_path)).append("finished_pages", rows, "batch")
     for file in tmp_path.rglob("*.parquet"):
         assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_ids_of_pairs_are_unique_and_close_together_for_each_posting(spark):
+    pairs = spark.range(300).selectExpr("id as bronze_id").crossJoin(spark.range(1000, 1040).selectExpr("id as profile_id"))
+    ids = pairs.select("bronze_id", pair_id().alias("id"))
+    assert ids.distinct().count() == ids.select("id").distinct().count() == 300 * 40
+    assert ids.where("id < 0").count() == 0
+    spans = ids.groupBy("bronze_id").agg((F.max("id") - F.min("id")).alias("span"))
+    assert spans.agg(F.max("span")).first()[0] < 2048
