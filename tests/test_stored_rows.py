@@ -10,7 +10,7 @@ from jobsift.operators import scoring as S
 from jobsift.plans.tracker_jobs import tracker_snapshot_rows
 from jobsift.operators import tracker as TR
 from jobsift.plans.daily import pair_id
-from jobsift.session import new_run_folder
+from jobsift.session import new_run_folder, work_root, written_once
 from jobsift.sources.store import TableStore
 from jobsift.sources.tables import schema_of
 
@@ -74,3 +74,11 @@ def test_ids_of_pairs_are_unique_and_close_together_for_each_posting(spark):
     assert ids.where("id < 0").count() == 0
     spans = ids.groupBy("bronze_id").agg((F.max("id") - F.min("id")).alias("span"))
     assert spans.agg(F.max("span")).first()[0] < 2048
+
+
+def test_rows_written_once_are_kept_compressed(spark):
+    rows = spark.range(100).selectExpr("id", "if(id % 2 = 0, null, array('a', null)) as items", "timestamp_ntz '2024-01-01' as at")
+    kept = written_once(rows, spark)
+    assert kept.dtypes == rows.dtypes and kept.exceptAll(rows).count() == 0 and kept.count() == 100
+    file = kept.inputFiles()[0].removeprefix("file://")
+    assert file.startswith(work_root(spark)) and pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
