@@ -9,6 +9,7 @@ equal token count and nearly equal attention cost.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ from tokenizers import Tokenizer
 from jobsift.llm.chunks import ChunkMemo, read, text_rows, tokenizer_file
 
 CONTEXTS = (256, 512, 1024)
+#: Distinct words whose ids a task remembers, about 200 bytes each.
+KNOWN_WORDS = 1_000_000
 #: Pieces that a task holds before it packs them.
 POOL = 4096
 #: Tokens in one training step of one worker.
@@ -46,6 +49,7 @@ def encoder(tokenizer_file: str) -> ChunkMemo:
     begin with a separator are encoded joined, which is faster, and cut apart again by
     the number of bytes that each token stands for.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
@@ -61,13 +65,14 @@ def encoder(tokenizer_file: str) -> ChunkMemo:
                 joined[-1].append(chunk)
             else:
                 joined.append([chunk])
-        ids = np.concatenate([np.array(tokenizer.encode("".join(j), add_special_tokens=False).ids, "<u4") for j in joined])
+        encoded = tokenizer.encode_batch_fast([*map("".join, joined)], add_special_tokens=False)
+        ids = np.concatenate([np.array(encoding.ids, "<u4") for encoding in encoded])
         ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
         cuts = [0, *(4 * np.searchsorted(np.cumsum(widths[ids]), ends, side="right")).tolist()]
         held = ids.tobytes()
         return [held[start:end] for start, end in zip(cuts, cuts[1:])]
 
-    return ChunkMemo(encode_chunks)
+    return ChunkMemo(encode_chunks, limit=KNOWN_WORDS)
 
 
 class TierPacker:
