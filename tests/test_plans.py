@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -83,3 +84,12 @@ def test_backlog_and_rebuilt_rows_are_scored_without_a_shuffle_of_pairs(spark):
     for rows in run.scored_backlog(bronze), D.rebuilt_columns(run.scored(bronze, lambda keys: D.with_stored_rows(keys, stored))):
         paired, join, _ = plan_of(rows).partition("BroadcastNestedLoopJoin")
         assert join and "Exchange" not in paired
+
+
+def test_payloads_are_not_moved_to_find_a_small_backlog(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the stored rows, more than the backlog's ids
+    try:
+        plan = plan_of(J.flag_duplicates(spark, data_dir()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "raw_json" in plan and not re.search(r"hashpartitioning\((coalesce\()?id#", plan)
