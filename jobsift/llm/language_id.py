@@ -20,8 +20,6 @@ from jobsift.llm.chunks import read, text_rows
 
 #: N-grams in a profile.
 PROFILE = 400
-#: About so many labelled documents of each language are read to learn its profile.
-TRAINING_DOCUMENTS = 1000
 UNDETERMINED = "und"
 
 
@@ -51,36 +49,25 @@ def ranked(found: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return found[np.lexsort((found, -counts))[:size]]
 
 
-def language_profiles(documents: DataFrame, size: int = PROFILE, per_language: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``lang, gram, rank`` from a bounded sample of the documents that have a language and a text.
-
-    A document is drawn by the hash of its id, with a share that gives each language about
-    ``per_language`` of them.
-    """
+def language_profiles(documents: DataFrame, size: int = PROFILE) -> DataFrame:
+    """``lang, gram, rank`` from all documents that have a language and a text."""
     labelled = documents.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().collect()
-    if not sizes:
-        return documents.sparkSession.createDataFrame([], "lang string, gram long, rank int")
-    shares = F.create_map(*(F.lit(v) for row in sizes for v in (row.lang, min(1.0, per_language / row["count"]))))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    chosen = labelled.where(draw < F.try_element_at(shares, F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_rows(batches):
-            langs, found, counts = [], [], []
+            by_language = {}
             for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                own, n = grams(text)
-                langs += [lang] * len(own)
-                found.append(own.astype(np.int64))
-                counts.append(n)
-            if found:
+                by_language.setdefault(lang, []).append(grams(text))
+            for lang, counted in by_language.items():
+                found, counts = (np.concatenate(part) for part in zip(*counted))
+                found, places = np.unique(found, return_inverse=True)
+                totals = np.bincount(places, counts, len(found)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs, pa.string()), pa.array(np.concatenate(found)), pa.array(np.concatenate(counts))],
-                    ["lang", "gram", "n"])
+                    [pa.array([lang] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(totals)], ["lang", "gram", "n"])
 
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return (
-        chosen.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
+        labelled.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         .withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= size)
         .select("lang", "gram", (F.col("place") - 1).alias("rank"))

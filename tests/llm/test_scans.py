@@ -82,6 +82,13 @@ def test_languages_of_unseen_sentences(spark, odd_documents):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_profiles_are_learned_from_all_labelled_documents(spark):
+    rare = "bcdfghjklmnpqrstvwxz"
+    rows = [(i, rare[i // 200] if i % 200 == 0 else "a", "en") for i in range(200 * len(rare))]
+    learned = language_id.language_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {ord(letter) for letter in "a" + rare} <= {r.gram for r in learned.collect()}
+
+
 def test_without_labels_nothing_is_determined(odd_documents, no_documents):
     learned = language_id.identifier(language_id.language_profiles(no_documents))
     assert {r.lang_pred for r in language_id.identify_languages(odd_documents, learned).collect()} == {"und"}
